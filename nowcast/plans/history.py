@@ -151,3 +151,71 @@ def reload_training_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     t = training_table(spark, data_dir)
     return t.agg(F.count(F.lit(1)).alias("n_rows")).withColumn("n_columns", F.lit(len(t.columns)).cast("int"))
+
+
+# ---- reference SQL (DuckDB, over views named as the input tables) ------------------------
+
+_NAN_FREE = ",\n    ".join(f"CASE WHEN isnan(o.{c}) THEN NULL ELSE o.{c} END AS {c}" for c in schemas.RAW_MEASURES)
+
+# Raw history tagged with its manifest city, NaN as NULL.
+RAW_TAGGED_SQL = f"""
+SELECT c.city, o.source_file, o.time,
+    {_NAN_FREE},
+    o.hour, o.day, o.month, o.weekday
+FROM observations o JOIN city_files c ON o.source_file = c.source_file
+"""
+
+_IMPUTED_MEASURES = ", ".join(IMPUTED_MEASURES)
+_MED = ", ".join(f"median({c}) AS {c}" for c in IMPUTED_MEASURES)
+_FILL = ", ".join(f"coalesce(h.{c}, m.{c}) AS {c}" for c in IMPUTED_MEASURES)
+
+# The cleaning chain: fill gusts, impute medians, deduplicate, cut at the IQR fences.
+CLEANING_CTES_SQL = f"""
+raw AS ({RAW_TAGGED_SQL}),
+gust AS (SELECT * REPLACE (coalesce(wpgt, 0.0) AS wpgt) FROM raw),
+med AS (SELECT {_MED} FROM gust),
+imputed AS (SELECT h.city, h.source_file, h.time, {_FILL}, h.wpgt, h.hour, h.day, h.month, h.weekday FROM gust h, med m),
+dedup AS (SELECT DISTINCT city, time, temp, dwpt, rhum, prcp, wdir, wspd, wpgt, pres, coco, hour, day, month, weekday FROM imputed),
+bounds AS (
+    SELECT q1, q3, q3 - q1 AS iqr, q1 - 1.5 * (q3 - q1) AS lower, q3 + 1.5 * (q3 - q1) AS upper
+    FROM (SELECT quantile_cont(temp, 0.25) AS q1, quantile_cont(temp, 0.75) AS q3 FROM dedup)
+),
+cleaned AS (SELECT d.* FROM dedup d, bounds b WHERE d.temp BETWEEN b.lower AND b.upper)
+"""
+
+TAG_CITY_SQL = """
+SELECT o.source_file, o.time, o.temp, c.city
+FROM observations o JOIN city_files c ON o.source_file = c.source_file
+"""
+
+FILL_GUST_SQL = f"WITH {CLEANING_CTES_SQL} SELECT city, source_file, time, wspd, wpgt FROM gust"
+
+COLUMN_MEDIANS_SQL = "WITH raw AS (" + RAW_TAGGED_SQL + ") " + " UNION ALL ".join(
+    f"SELECT '{c}' AS \"column\", CAST(median({c}) AS DOUBLE) AS median FROM raw" for c in schemas.RAW_MEASURES + schemas.CALENDAR
+)
+
+IMPUTE_MEDIAN_SQL = f"""WITH {CLEANING_CTES_SQL}
+SELECT city, source_file, time, temp, dwpt, rhum, prcp, wdir, wspd, wpgt, pres, coco FROM imputed"""
+
+DEDUPLICATE_SQL = f"WITH {CLEANING_CTES_SQL} SELECT * FROM dedup"
+
+IQR_BOUNDS_SQL = f"WITH {CLEANING_CTES_SQL} SELECT * FROM bounds"
+
+FILTER_IQR_SQL = f"WITH {CLEANING_CTES_SQL} SELECT * FROM cleaned"
+
+IQR_BOUNDS_BY_CITY_SQL = f"""WITH {CLEANING_CTES_SQL}
+SELECT city, n, q1, q3, q3 - q1 AS iqr, q1 - 1.5 * (q3 - q1) AS lower, q3 + 1.5 * (q3 - q1) AS upper
+FROM (SELECT city, count(*) AS n, quantile_cont(temp, 0.25) AS q1, quantile_cont(temp, 0.75) AS q3 FROM dedup GROUP BY city)"""
+
+_NEXT = f"OVER (PARTITION BY city ORDER BY {', '.join(schemas.ROW_ORDER)})"
+
+# Labelled training rows: the next row's measures within the city; the last row is dropped.
+TRAINING_TABLE_SQL = f"""WITH {CLEANING_CTES_SQL},
+labelled AS (
+    SELECT *, lead(temp) {_NEXT} AS target_temp, lead(rhum) {_NEXT} AS target_rhum,
+           lead(pres) {_NEXT} AS target_pres, lead(wspd) {_NEXT} AS target_wspd
+    FROM cleaned
+)
+SELECT * FROM labelled WHERE target_temp IS NOT NULL"""
+
+TABLE_SHAPE_SQL = f"SELECT count(*) AS n_rows, 19 AS n_columns FROM ({TRAINING_TABLE_SQL})"

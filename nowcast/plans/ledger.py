@@ -219,7 +219,7 @@ def decode_current(spark: SparkSession, data_dir: str) -> DataFrame:
     return payloads.decode_current(raw).dropDuplicates(["fetch_id"])
 
 
-def condition_label_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def condition_label_table(spark: SparkSession, data_dir: str) -> DataFrame:
     hist = ingest_history(read_table(spark, data_dir, "observations"), read_table(spark, data_dir, "city_files"))
     labelled = condition_label(hist.select("city", "time", "coco"), "coco", read_table(spark, data_dir, "condition_codes"))
     return labelled.select("city", "time", "coco", "condition")
@@ -293,3 +293,105 @@ def recover_pending_actuals(spark: SparkSession, data_dir: str, cutoff=None) ->
     out = spark.read.schema(rows.schema).parquet(path)
     _append_updates(spark, data_dir, out, F.col("observed_at"))
     return out
+
+
+# ---- reference SQL (DuckDB, over views named as the input tables) ------------------------
+
+_PRED_COLS = ", ".join(["p.city", *[f"p.{c}" for c in schemas.LOG_INPUTS + schemas.LOG_PREDICTIONS]])
+
+DISTINCT_PREDICTIONS_SQL = """
+SELECT DISTINCT ON (id) *, strptime("timestamp", '%Y-%m-%dT%H:%M:%S') AS issued_at FROM predictions ORDER BY id
+"""
+
+MERGED_LOG_SQL = f"""
+WITH p AS ({DISTINCT_PREDICTIONS_SQL}),
+u AS (SELECT id, arg_max(struct_pack(actual_temp, actual_hum, actual_pres, actual_wspd, updated_at), updated_at) AS s
+      FROM actual_updates GROUP BY id)
+SELECT p.id, {_PRED_COLS},
+       u.s.actual_temp AS actual_temp, u.s.actual_hum AS actual_hum, u.s.actual_pres AS actual_pres, u.s.actual_wspd AS actual_wspd,
+       p.issued_at AS "timestamp", u.s.updated_at AS updated_at
+FROM p LEFT JOIN u ON p.id = u.id
+"""
+
+APPLY_ACTUAL_UPDATES_SQL = MERGED_LOG_SQL
+
+PREDICTED_VS_ACTUAL_SQL = f"WITH m AS ({MERGED_LOG_SQL}) " + " UNION ALL ".join(
+    f"SELECT id, city, \"timestamp\", '{k}' AS measure, pred_{k} AS predicted, actual_{k} AS actual FROM m" for k in schemas.LOG_MEASURES
+)
+
+ORPHAN_ACTUAL_UPDATES_SQL = """
+SELECT id, count(*) AS n, min(updated_at) AS first_update, max(updated_at) AS last_update
+FROM actual_updates WHERE id NOT IN (SELECT id FROM predictions) GROUP BY id
+"""
+
+_LONG = f"WITH m AS ({MERGED_LOG_SQL}), l AS (" + " UNION ALL ".join(
+    f"SELECT city, '{k}' AS target, pred_{k} AS p, actual_{k} AS a FROM m" for k in schemas.LOG_MEASURES
+) + ") "
+
+_ACC = """count(*) AS n, sqrt(avg((a - p) * (a - p))) AS rmse,
+       CASE WHEN regr_syy(a, p) > 0 THEN 1 - sum((a - p) * (a - p)) / regr_syy(a, p) END AS r2"""
+
+PREDICTION_ACCURACY_SQL = _LONG + f"SELECT target, {_ACC} FROM l WHERE a IS NOT NULL AND p IS NOT NULL GROUP BY target"
+
+PREDICTION_ACCURACY_BY_CITY_SQL = _LONG + f"SELECT city, target, {_ACC} FROM l WHERE a IS NOT NULL AND p IS NOT NULL GROUP BY city, target"
+
+PREDICTION_DASHBOARD_SQL = f"""WITH m AS ({MERGED_LOG_SQL})
+SELECT CAST(row_number() OVER (ORDER BY "timestamp" DESC, id DESC) AS INTEGER) AS position,
+       id, city, "timestamp", {", ".join(schemas.LOG_INPUTS + schemas.LOG_PREDICTIONS + schemas.LOG_ACTUALS)}
+FROM m"""
+
+DASHBOARD_FACETS_SQL = """
+WITH t AS (SELECT city, strptime("timestamp", '%Y-%m-%dT%H:%M:%S') AS ts FROM predictions),
+y AS (SELECT DISTINCT year(ts) AS v FROM t),
+mo AS (SELECT DISTINCT month(ts) AS m, strftime(ts, '%B') AS v FROM t),
+d AS (SELECT DISTINCT strftime(ts, '%Y-%m-%d') AS v FROM t),
+c AS (SELECT DISTINCT city AS v FROM t)
+SELECT 'year' AS facet, CAST(v AS VARCHAR) AS value, CAST(row_number() OVER (ORDER BY v DESC) AS INTEGER) AS position FROM y
+UNION ALL SELECT 'month', v, CAST(row_number() OVER (ORDER BY m) AS INTEGER) FROM mo
+UNION ALL SELECT 'date', v, CAST(row_number() OVER (ORDER BY v DESC) AS INTEGER) FROM d
+UNION ALL SELECT 'city', v, CAST(row_number() OVER (ORDER BY v) AS INTEGER) FROM c
+"""
+
+FACET_PARTS_SQL = f"""WITH p AS ({DISTINCT_PREDICTIONS_SQL})
+SELECT id, issued_at, year(issued_at) AS year, strftime(issued_at, '%B') AS month_name, month(issued_at) AS month,
+       CAST(issued_at AS DATE) AS date FROM p"""
+
+DEW_POINT_SQL = f"""WITH p AS ({DISTINCT_PREDICTIONS_SQL}),
+g AS (SELECT id, current_temp, current_hum,
+             CASE WHEN current_hum > 0 AND 237.7 + current_temp <> 0
+                  THEN 17.27 * current_temp / (237.7 + current_temp) + ln(current_hum / 100.0) END AS g FROM p)
+SELECT id, current_temp, current_hum, CASE WHEN 17.27 - g <> 0 THEN 237.7 * g / (17.27 - g) END AS dew_point FROM g"""
+
+LOG_FEATURE_ROWS_SQL = f"""WITH p AS ({DISTINCT_PREDICTIONS_SQL})
+SELECT id, coalesce(current_temp, 0.0) AS temp, coalesce(current_dwpt, 0.0) AS dwpt, coalesce(current_hum, 0.0) AS rhum,
+       coalesce(current_prcp, 0.0) AS prcp, coalesce(current_wdir, 0.0) AS wdir, coalesce(current_wspd, 0.0) AS wspd,
+       coalesce(current_wpgt, 0.0) AS wpgt, coalesce(current_pres, 0.0) AS pres, coalesce(current_coco, 1.0) AS coco,
+       CAST(hour(issued_at) AS INTEGER) AS hour, CAST(day(issued_at) AS INTEGER) AS day, CAST(month(issued_at) AS INTEGER) AS month,
+       CAST(isodow(issued_at) - 1 AS INTEGER) AS weekday, city
+FROM p"""
+
+CALENDAR_FEATURES_SQL = """
+SELECT DISTINCT fetch_id, CAST(hour(fetched_at) AS INTEGER) AS hour, CAST(day(fetched_at) AS INTEGER) AS day,
+       CAST(month(fetched_at) AS INTEGER) AS month, CAST(isodow(fetched_at) - 1 AS INTEGER) AS weekday
+FROM current_fetches
+"""
+
+WEATHER_ID_TO_CODE_SQL = """
+WITH f AS (SELECT DISTINCT fetch_id,
+                  CASE WHEN json_valid(payload) AND json_type(payload) = 'OBJECT'
+                       THEN TRY_CAST(json_extract(payload, '$.weather[0].id') AS INTEGER) END AS weather_id
+           FROM current_fetches)
+SELECT fetch_id, weather_id,
+       CASE WHEN weather_id IS NULL THEN NULL
+            WHEN weather_id BETWEEN 200 AND 299 THEN 95 WHEN weather_id BETWEEN 300 AND 399 THEN 51
+            WHEN weather_id BETWEEN 500 AND 599 THEN 61 WHEN weather_id BETWEEN 600 AND 699 THEN 71
+            WHEN weather_id BETWEEN 700 AND 799 THEN 45 WHEN weather_id = 800 THEN 0
+            WHEN weather_id BETWEEN 801 AND 899 THEN 3 ELSE 0 END AS code
+FROM f
+"""
+
+CONDITION_LABEL_SQL = """
+SELECT c.city, o.time, CASE WHEN isnan(o.coco) THEN NULL ELSE o.coco END AS coco, coalesce(k.label, 'Unknown') AS condition
+FROM observations o JOIN city_files c ON o.source_file = c.source_file
+LEFT JOIN condition_codes k ON k.code = TRY_CAST(trunc(CASE WHEN isnan(o.coco) THEN NULL ELSE o.coco END) AS INTEGER)
+"""

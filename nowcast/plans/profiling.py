@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from nowcast import schemas
 from nowcast.operators import profile
+from nowcast.plans.history import RAW_TAGGED_SQL
 from nowcast.sources.observations import ingest_history, raw_tagged
 from nowcast.sources.tables import read_table
 
@@ -58,3 +59,40 @@ def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_temperature_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.approx_quartiles(_history(spark, data_dir), "temp", ["city"])
+
+
+# ---- reference SQL (DuckDB, over views named as the input tables) ------------------------
+
+
+NULL_COUNTS_BY_CITY_SQL = f"WITH raw AS ({RAW_TAGGED_SQL}) " + " UNION ALL ".join(
+    f"SELECT city, '{c}' AS \"column\", count(*) AS rows, count(*) FILTER (WHERE {c} IS NULL) AS nulls FROM raw GROUP BY city"
+    for c in PROFILE_COLUMNS
+)
+
+NULL_COUNTS_SQL = f"WITH raw AS ({RAW_TAGGED_SQL}) " + " UNION ALL ".join(
+    f"SELECT '{c}' AS \"column\", count(*) AS rows, count(*) FILTER (WHERE {c} IS NULL) AS nulls FROM raw" for c in PROFILE_COLUMNS
+)
+
+DESCRIBE_BY_CITY_SQL = f"""WITH raw AS ({RAW_TAGGED_SQL})
+SELECT city, count(temp) AS count, avg(temp) AS mean, stddev_samp(temp) AS std, min(temp) AS min,
+       quantile_cont(temp, 0.25) AS q25, quantile_cont(temp, 0.5) AS q50, quantile_cont(temp, 0.75) AS q75, max(temp) AS max
+FROM raw GROUP BY city"""
+
+DIURNAL_PROFILE_SQL = f"""WITH raw AS ({RAW_TAGGED_SQL})
+SELECT city, hour, count(temp) AS n, avg(temp) AS mean_temp FROM raw GROUP BY city, hour"""
+
+TEMPERATURE_TREND_SQL = f"""WITH raw AS ({RAW_TAGGED_SQL})
+SELECT time, temp FROM raw WHERE city = (SELECT min(city) FROM city_files)"""
+
+DATA_QUALITY_REPORT_SQL = f"""WITH raw AS ({RAW_TAGGED_SQL}),
+hist AS (SELECT city, time, temp, dwpt, rhum, prcp, wdir, wspd, wpgt, pres, coco, hour, day, month, weekday FROM raw),
+d AS (SELECT *, count(*) AS mult FROM hist GROUP BY ALL),
+h AS (SELECT city, time, count(*) AS nd, sum(mult) AS rows,
+             sum(CASE WHEN temp IS NOT NULL AND (temp < -90 OR temp > 60) THEN mult ELSE 0 END) AS gl
+      FROM d GROUP BY city, time)
+SELECT city, CAST(sum(rows) AS BIGINT) AS rows, CAST(sum(nd) AS BIGINT) AS distinct_rows,
+       count(*) FILTER (WHERE nd >= 2) AS conflicting_hours, min(time) AS first_time, max(time) AS last_time,
+       CAST(date_diff('hour', date_trunc('hour', min(time)), date_trunc('hour', max(time))) + 1
+            - count(DISTINCT date_trunc('hour', time)) AS BIGINT) AS missing_hours,
+       CAST(sum(gl) AS BIGINT) AS glitches
+FROM h GROUP BY city"""

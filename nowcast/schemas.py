@@ -130,8 +130,10 @@ CATEGORICAL_FEATURES = ["city"]
 # Feature set of the model-family experiments.
 EXPERIMENT_FEATURES = ["temp", "rhum", "pres", "wspd", "wpgt", "hour", "day", "month", "weekday"]
 
-# Ordering used wherever "next row" or "position" within a city is meant.
-ROW_ORDER = ["time", "temp", "rhum", "pres", "wspd"]
+# Ordering used wherever "next row" or "position" within a city is meant: time, then
+# the four target measures, then the other measures so that ties are broken the same
+# way on every run and layout (cleaned rows are distinct).
+ROW_ORDER = ["time", "temp", "rhum", "pres", "wspd", "dwpt", "prcp", "wdir", "wpgt", "coco"]
 
 # Log measure names against the feature names they come from.
 LOG_MEASURES = {"temp": "temp", "hum": "rhum", "pres": "pres", "wspd": "wspd"}

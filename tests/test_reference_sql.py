@@ -1,0 +1,54 @@
+"""Each job against its DuckDB reference SQL, as multisets of rounded rows."""
+
+from __future__ import annotations
+
+import pytest
+
+from nowcast.plans import forecasts, history, ledger, profiling
+from tests.compare import assert_same
+from tests.conftest import data_dir
+
+CASES = {
+    "tag_city": (history.tag_city, history.TAG_CITY_SQL),
+    "fill_gust": (history.fill_gust, history.FILL_GUST_SQL),
+    "column_medians": (history.column_medians, history.COLUMN_MEDIANS_SQL),
+    "impute_median": (history.impute_median, history.IMPUTE_MEDIAN_SQL),
+    "deduplicate": (history.deduplicate, history.DEDUPLICATE_SQL),
+    "iqr_bounds": (history.iqr_bounds, history.IQR_BOUNDS_SQL),
+    "filter_iqr": (history.filter_iqr, history.FILTER_IQR_SQL),
+    "iqr_bounds_by_city": (history.iqr_bounds_by_city, history.IQR_BOUNDS_BY_CITY_SQL),
+    "build_training_table": (history.build_training_table, history.TRAINING_TABLE_SQL),
+    "table_shape": (history.table_shape, history.TABLE_SHAPE_SQL),
+    "null_counts_by_city": (profiling.null_counts_by_city, profiling.NULL_COUNTS_BY_CITY_SQL),
+    "null_counts": (profiling.null_counts, profiling.NULL_COUNTS_SQL),
+    "describe_by_city": (profiling.describe_by_city, profiling.DESCRIBE_BY_CITY_SQL),
+    "diurnal_profile": (profiling.diurnal_profile, profiling.DIURNAL_PROFILE_SQL),
+    "temperature_trend": (profiling.temperature_trend, profiling.TEMPERATURE_TREND_SQL),
+    "data_quality_report": (profiling.data_quality_report, profiling.DATA_QUALITY_REPORT_SQL),
+    "apply_actual_updates": (ledger.apply_actual_updates, ledger.APPLY_ACTUAL_UPDATES_SQL),
+    "predicted_vs_actual": (ledger.predicted_vs_actual, ledger.PREDICTED_VS_ACTUAL_SQL),
+    "orphan_actual_updates": (ledger.orphan_actual_updates, ledger.ORPHAN_ACTUAL_UPDATES_SQL),
+    "prediction_accuracy": (ledger.prediction_accuracy, ledger.PREDICTION_ACCURACY_SQL),
+    "prediction_accuracy_by_city": (ledger.prediction_accuracy_by_city, ledger.PREDICTION_ACCURACY_BY_CITY_SQL),
+    "prediction_dashboard": (ledger.prediction_dashboard, ledger.PREDICTION_DASHBOARD_SQL),
+    "dashboard_facets": (ledger.dashboard_facets, ledger.DASHBOARD_FACETS_SQL),
+    "facet_parts": (ledger.facet_parts, ledger.FACET_PARTS_SQL),
+    "dew_point": (ledger.dew_point, ledger.DEW_POINT_SQL),
+    "log_feature_rows": (ledger.log_feature_rows, ledger.LOG_FEATURE_ROWS_SQL),
+    "calendar_features": (ledger.calendar_features, ledger.CALENDAR_FEATURES_SQL),
+    "weather_id_to_code": (ledger.weather_id_to_code, ledger.WEATHER_ID_TO_CODE_SQL),
+    "condition_label": (ledger.condition_label_table, ledger.CONDITION_LABEL_SQL),
+    "trim_city": (forecasts.trim_city, forecasts.TRIM_CITY_SQL),
+    "geocode_cities": (forecasts.geocode_cities, forecasts.GEOCODE_CITIES_SQL),
+    "forecast_for_city": (forecasts.forecast_for_city, forecasts.FORECAST_FOR_CITY_SQL),
+}
+
+SCALES = ["sf0.001", "odd"]
+
+
+@pytest.mark.parametrize("scale", SCALES)
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_reference_sql(spark, name, scale):
+    job, sql = CASES[name]
+    d = data_dir(scale)
+    assert_same(job(spark, d), sql, d)
