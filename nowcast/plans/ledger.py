@@ -125,10 +125,26 @@ def newest_first(df: DataFrame) -> DataFrame:
     return ranked.withColumn("position", F.col("position").cast("int")).drop("_neg_day", "_neg_ts", "_neg_id")
 
 
+def _prefilter_predictions(predictions: DataFrame, city: str, year, date: str) -> DataFrame:
+    """Filters that may run before de-duplication (copies of an id are identical rows),
+    written so Parquet can apply them in the scan: city equality and ISO-text prefixes."""
+    cond = F.lit(True)
+    if city != ALL:
+        cond = cond & (F.col("city") == F.lit(city))
+    if str(year) != ALL:
+        cond = cond & F.col("timestamp").startswith(f"{int(year):04d}-")
+    if date != ALL:
+        cond = cond & F.col("timestamp").startswith(f"{date}T")
+    return predictions.where(cond)
+
+
 def prediction_dashboard(
     spark: SparkSession, data_dir: str, city: str = ALL, year: str | int = ALL, month: str = ALL, date: str = ALL
 ) -> DataFrame:
-    filtered = filter_log(merged_log(spark, data_dir), city, year, month, date).select(*DASHBOARD_COLUMNS)
+    raw = _prefilter_predictions(read_table(spark, data_dir, "predictions"), city, year, date)
+    p = raw.dropDuplicates(["id"]).withColumn("issued_at", parse_iso_time(F.col("timestamp")))
+    log = merge_actuals(p, read_table(spark, data_dir, "actual_updates"))
+    filtered = filter_log(log, city, year, month, date).select(*DASHBOARD_COLUMNS)
     return newest_first(filtered).select("position", *DASHBOARD_COLUMNS)
 
 

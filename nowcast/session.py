@@ -16,6 +16,10 @@ from pyspark.sql import SparkSession
 
 _FALLBACK_CHECKPOINT_SUBDIR = "_checkpoints"
 
+# Version of the written tables' layout and semantics; outputs of another version are
+# never reused (a derived table or model is rebuilt instead of read stale).
+OUTPUT_VERSION = "v3"
+
 
 def use_utc(spark: SparkSession) -> None:
     """Evaluate every timestamp expression in UTC."""
@@ -54,7 +58,7 @@ def dataset_token(data_dir: str) -> str:
 
 def output_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
     """Where a job over ``data_dir`` keeps a named output, under the checkpoint root."""
-    return "/".join([checkpoint_root(spark), "nowcast", dataset_token(data_dir), *parts])
+    return "/".join([checkpoint_root(spark), "nowcast", OUTPUT_VERSION, dataset_token(data_dir), *parts])
 
 
 def table_exists(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:

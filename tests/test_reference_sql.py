@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from nowcast.plans import forecasts, history, ledger, profiling
@@ -52,3 +54,16 @@ def test_matches_reference_sql(spark, name, scale):
     job, sql = CASES[name]
     d = data_dir(scale)
     assert_same(job(spark, d), sql, d)
+
+
+def test_dashboard_filters_match_sql(spark):
+    d = data_dir("sf0.01")
+    first = spark.read.parquet(f"{d}/predictions.parquet").orderBy("id").first()
+    city, day = first.city, first.timestamp[:10]
+    month = dt.date.fromisoformat(day).strftime("%B")
+    job = ledger.prediction_dashboard(spark, d, city=city, year=int(day[:4]), month=month, date=day)
+    sql = ledger.PREDICTION_DASHBOARD_SQL.replace(
+        "FROM m", f"FROM m WHERE city = '{city}' AND strftime(timestamp, '%Y-%m-%d') = '{day}'"
+    )
+    assert job.count() >= 1
+    assert_same(job, sql, d)
