@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nowcast import schemas
-from nowcast.operators.ordering import join_small
+from nowcast.operators.ordering import BROADCAST_ROW_LIMIT
 
 
 def city_index(fit_rows: DataFrame, key: str = "city") -> DataFrame:
@@ -26,7 +26,8 @@ def encode(rows: DataFrame, fit_rows: DataFrame, key: str = "city", out: str = "
     idx = city_index(fit_rows, key)
     # The number of slots is part of the encoder, so it is fixed when the encoder is built.
     k = idx.count()
-    with_idx = join_small(rows, idx, on=key, how="left")
+    side = F.broadcast(idx) if k <= BROADCAST_ROW_LIMIT else idx
+    with_idx = rows.join(side, on=key, how="left")
     if k > 0:
         slots = F.transform(F.sequence(F.lit(0), F.lit(k - 1)), lambda i: F.when(i == F.col("_slot"), F.lit(1.0)).otherwise(F.lit(0.0)))
     else:

@@ -7,8 +7,9 @@ time buckets instead:
 1. the window runs per ``(key, bucket)`` -- many small, evenly spread partitions;
 2. a per-bucket summary (one row per key and bucket, tiny next to the data) carries
    what crosses bucket edges: row counts for positions, the first row for "next row";
-3. the summary is joined back on ``(key, bucket)``, broadcast when its row count is
-   under a checked bound and shuffle-joined otherwise.
+3. the summary is joined back on ``(key, bucket)``; adaptive execution broadcasts it
+   when its materialised size is under the broadcast threshold and keeps a
+   sort-merge join otherwise.
 
 All results are exact: rows are never dropped or sampled.
 """
@@ -25,12 +26,27 @@ BROADCAST_ROW_LIMIT = 2_000_000
 
 
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "left", limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Join a derived lookup, broadcasting it only when its counted size is bounded."""
+    """Join a lookup read from storage, broadcasting it only when its counted size is bounded.
+
+    Counting a stored lookup is a cheap metadata-backed job.  For summaries derived
+    in the same plan use ``join_summary`` instead, which never evaluates them twice.
+    """
     n = small.count()
     side = F.broadcast(small) if n <= limit else small
     return big.join(side, on=on, how=how)
 
 
+def join_summary(big: DataFrame, summary: DataFrame, on, how: str = "left") -> DataFrame:
+    """Join a summary derived in the same plan, sized at run time.
+
+    Adaptive execution materialises the summary's shuffle stage first and turns the
+    join into a broadcast only when that stage is under
+    ``spark.sql.adaptive.autoBroadcastJoinThreshold``; a larger summary stays a
+    sort-merge join.  Nothing is computed twice to find its size.
+    """
+    return big.join(summary, on=on, how=how)
+
+
 def _sort_cols(order: Sequence[Column | str]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order]
 
@@ -74,7 +90,7 @@ def position_within(
     )
     w_in = Window.partitionBy(*keys, "_bkt").orderBy(*_sort_cols(order))
     ranked = b.withColumn("_rn", F.row_number().over(w_in))
-    joined = join_small(ranked, offsets, on=[*keys, "_bkt"], how="inner")
+    joined = join_summary(ranked, offsets, on=[*keys, "_bkt"], how="inner")
     return joined.withColumn(out, (F.col("_off") + F.col("_rn")).cast("long")).drop("_bkt", "_rn", "_off")
 
 
@@ -105,7 +121,7 @@ def next_row_values(
     firsts = b.groupBy(*keys, "_bkt").agg(F.min(F.struct(*[F.col(c) for c in carried])).alias("_first"))
     w_b = Window.partitionBy(*keys).orderBy("_bkt")
     nexts = firsts.select(*keys, "_bkt", F.lead("_first").over(w_b).alias("_nb"))
-    joined = join_small(with_lead, nexts, on=[*keys, "_bkt"], how="left")
+    joined = join_summary(with_lead, nexts, on=[*keys, "_bkt"], how="left")
     last_in_bucket = F.col(f"_ld_{order[0]}").isNull()
     out = joined.select(
         *[F.col(c) for c in df.columns],

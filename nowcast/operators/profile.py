@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nowcast.operators.ordering import join_small
+from nowcast.operators.ordering import join_summary
 
 GLITCH_LOW = -90.0
 GLITCH_HIGH = 60.0
@@ -86,7 +86,7 @@ def pairwise_correlation(df: DataFrame, columns: Sequence[str], by: Sequence[str
     by = list(by)
     data = df.select(*by, *[F.col(c).cast("double").alias(c) for c in columns])
     means = data.groupBy(*by).agg(*[F.avg(c).alias(f"_m{i}") for i, c in enumerate(columns)])
-    shifted = join_small(data, means, on=by, how="inner").select(
+    shifted = join_summary(data, means, on=by, how="inner").select(
         *by, *[(F.col(c) - F.coalesce(F.col(f"_m{i}"), F.lit(0.0))).alias(f"_d{i}") for i, c in enumerate(columns)]
     )
     pairs = [(i, j) for i in range(len(columns)) for j in range(i, len(columns))]
