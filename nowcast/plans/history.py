@@ -38,9 +38,9 @@ def tag_city(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_observation_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the typed history table and return it read back."""
-    path = output_path(spark, data_dir, "history")
-    history(spark, data_dir).write.mode("overwrite").parquet(path)
-    return spark.read.schema(_history_schema()).parquet(path)
+    from nowcast.session import materialize
+
+    return materialize(spark, history(spark, data_dir), output_path(spark, data_dir, "history"))
 
 
 def _history_schema():
@@ -124,10 +124,12 @@ def training_table_path(spark: SparkSession, data_dir: str) -> str:
 
 def build_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the training table (Parquet, and a headed CSV export) and return it read back."""
-    path = training_table_path(spark, data_dir)
-    training_rows(history(spark, data_dir)).write.mode("overwrite").parquet(path)
-    table = spark.read.schema(schemas.TRAINING_SCHEMA).parquet(path)
-    exchange.write_csv(table, output_path(spark, data_dir, "training_csv"))
+    from nowcast.session import materialize, table_exists
+
+    table = materialize(spark, training_rows(history(spark, data_dir)), training_table_path(spark, data_dir))
+    csv_path = output_path(spark, data_dir, "training_csv")
+    if not table_exists(spark, csv_path, "csv"):
+        exchange.write_csv(table, csv_path)
     return table
 
 
@@ -143,8 +145,11 @@ def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reload_training_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the training table as headed CSV and read it back with the declared schema."""
+    from nowcast.session import table_exists
+
     path = output_path(spark, data_dir, "training_csv_roundtrip")
-    exchange.write_csv(training_table(spark, data_dir), path)
+    if not table_exists(spark, path, "csv"):
+        exchange.write_csv(training_table(spark, data_dir), path)
     return exchange.read_csv(spark, path, schemas.TRAINING_SCHEMA)
 
 

@@ -62,9 +62,9 @@ def merge_actuals(predictions: DataFrame, updates: DataFrame) -> DataFrame:
 def apply_actual_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the merged log as a table and return it read back."""
     merged = merge_actuals(distinct_predictions(spark, data_dir), read_table(spark, data_dir, "actual_updates"))
-    path = output_path(spark, data_dir, "prediction_log")
-    merged.write.mode("overwrite").parquet(path)
-    return spark.read.schema(merged.schema).parquet(path)
+    from nowcast.session import materialize
+
+    return materialize(spark, merged, output_path(spark, data_dir, "prediction_log"))
 
 
 def merged_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -286,9 +286,9 @@ def _append_updates(spark: SparkSession, data_dir: str, rows: DataFrame, updated
 
 def reconcile_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = reconcile(distinct_predictions(spark, data_dir), _history(spark, data_dir))
-    path = output_path(spark, data_dir, "reconciled")
-    rows.write.mode("overwrite").parquet(path)
-    out = spark.read.schema(rows.schema).parquet(path)
+    from nowcast.session import materialize
+
+    out = materialize(spark, rows, output_path(spark, data_dir, "reconciled"))
     _append_updates(spark, data_dir, out, F.col("observed_at"))
     return out
 
@@ -304,9 +304,10 @@ def recover_pending_actuals(spark: SparkSession, data_dir: str, cutoff=None) ->
         F.col("issued_at") + F.expr("INTERVAL 1 HOUR") <= cut
     )
     rows = reconcile(pending, _history(spark, data_dir))
-    path = output_path(spark, data_dir, "recovered")
-    rows.write.mode("overwrite").parquet(path)
-    out = spark.read.schema(rows.schema).parquet(path)
+    from nowcast.session import materialize
+
+    token = "latest-update" if cutoff is None else str(cutoff).replace(" ", "T").replace(":", "-")
+    out = materialize(spark, rows, output_path(spark, data_dir, "recovered", token))
     _append_updates(spark, data_dir, out, F.col("observed_at"))
     return out
 

@@ -70,3 +70,15 @@ def table_exists(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
     except AnalysisException:
         return False
     return True
+
+
+def materialize(spark: SparkSession, df, path: str):
+    """Write ``df`` to ``path`` once and return the written table read back.
+
+    Outputs are versioned and keyed by their input folder, so a table already written
+    there holds the same rows; it is reused rather than overwritten, which keeps every
+    DataFrame already reading it valid.
+    """
+    if not table_exists(spark, path):
+        df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
