@@ -412,3 +412,42 @@ SELECT c.city, o.time, CASE WHEN isnan(o.coco) THEN NULL ELSE o.coco END AS coco
 FROM observations o JOIN city_files c ON o.source_file = c.source_file
 LEFT JOIN condition_codes k ON k.code = TRY_CAST(trunc(CASE WHEN isnan(o.coco) THEN NULL ELSE o.coco END) AS INTEGER)
 """
+
+# DuckDB evaluates both CASE branches, so JSON functions read a payload made safe first.
+_J = "CASE WHEN obj THEN TRY_CAST(json_extract(safe, '{path}') AS DOUBLE) END"
+
+DECODE_CURRENT_SQL = f"""
+WITH f AS (SELECT DISTINCT ON (fetch_id) fetch_id, city, fetched_at AS time, payload FROM current_fetches ORDER BY fetch_id),
+j0 AS (SELECT *, coalesce(json_valid(payload), false) AS valid FROM f),
+j AS (SELECT *, CASE WHEN valid THEN payload ELSE '{{}}' END AS safe,
+             valid AND json_type(CASE WHEN valid THEN payload ELSE '{{}}' END) = 'OBJECT' AS obj FROM j0),
+v AS (
+    SELECT fetch_id, city, time, obj,
+           {_J.format(path="$.main.temp")} AS t, {_J.format(path="$.main.humidity")} AS h, {_J.format(path="$.main.pressure")} AS p,
+           {_J.format(path="$.wind.speed")} AS ws, {_J.format(path="$.wind.gust")} AS wg, {_J.format(path="$.wind.deg")} AS wd,
+           {_J.format(path="$.rain.1h")} AS r,
+           CASE WHEN obj THEN TRY_CAST(json_extract(safe, '$.weather[0].id') AS BIGINT) END AS wid
+    FROM j
+),
+e AS (
+    SELECT *, CASE WHEN NOT obj THEN 'bad_json'
+                   WHEN t IS NULL OR h IS NULL OR p IS NULL THEN 'missing_main'
+                   WHEN wid IS NULL THEN 'missing_weather' END AS error
+    FROM v
+),
+g AS (SELECT *, CASE WHEN h > 0 AND 237.7 + t <> 0 THEN 17.27 * t / (237.7 + t) + ln(h / 100.0) END AS g FROM e)
+SELECT fetch_id, city, time,
+       CASE WHEN error IS NULL THEN t END AS temp,
+       CASE WHEN error IS NULL AND 17.27 - g <> 0 THEN 237.7 * g / (17.27 - g) END AS dwpt,
+       CASE WHEN error IS NULL THEN h END AS rhum,
+       CASE WHEN error IS NULL THEN coalesce(r, 0.0) END AS prcp,
+       CASE WHEN error IS NULL THEN coalesce(wd, 0.0) END AS wdir,
+       CASE WHEN error IS NULL THEN coalesce(ws, 0.0) END AS wspd,
+       CASE WHEN error IS NULL THEN coalesce(wg, 0.0) END AS wpgt,
+       CASE WHEN error IS NULL THEN p END AS pres,
+       CASE WHEN error IS NULL THEN CAST(CASE WHEN wid BETWEEN 200 AND 299 THEN 95 WHEN wid BETWEEN 300 AND 399 THEN 51
+            WHEN wid BETWEEN 500 AND 599 THEN 61 WHEN wid BETWEEN 600 AND 699 THEN 71 WHEN wid BETWEEN 700 AND 799 THEN 45
+            WHEN wid = 800 THEN 0 WHEN wid BETWEEN 801 AND 899 THEN 3 ELSE 0 END AS DOUBLE) END AS coco,
+       error
+FROM g
+"""

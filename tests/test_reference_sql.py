@@ -43,6 +43,11 @@ CASES = {
     "trim_city": (forecasts.trim_city, forecasts.TRIM_CITY_SQL),
     "geocode_cities": (forecasts.geocode_cities, forecasts.GEOCODE_CITIES_SQL),
     "forecast_for_city": (forecasts.forecast_for_city, forecasts.FORECAST_FOR_CITY_SQL),
+    "decode_current": (ledger.decode_current, ledger.DECODE_CURRENT_SQL),
+    "expand_regular_series": (forecasts.expand_regular_series, forecasts.EXPAND_REGULAR_SERIES_SQL),
+    "forecast_locations": (forecasts.forecast_locations, forecasts.FORECAST_LOCATIONS_SQL),
+    "decode_daily_forecast": (forecasts.decode_daily_forecast, forecasts.DECODE_DAILY_FORECAST_SQL),
+    "decode_hourly_forecast": (forecasts.decode_hourly_forecast, forecasts.DECODE_HOURLY_FORECAST_SQL),
 }
 
 SCALES = ["sf0.001", "odd"]
