@@ -224,3 +224,18 @@ labelled AS (
 SELECT * FROM labelled WHERE target_temp IS NOT NULL"""
 
 TABLE_SHAPE_SQL = f"SELECT count(*) AS n_rows, 19 AS n_columns FROM ({TRAINING_TABLE_SQL})"
+
+NEXT_HOUR_TARGET_SQL = f"""WITH {CLEANING_CTES_SQL}
+SELECT city, time, temp, lead(temp) {_NEXT} AS target_temp FROM cleaned"""
+
+STRICT_NEXT_HOUR_TARGETS_SQL = f"""WITH {CLEANING_CTES_SQL},
+n AS (SELECT *, lead(time) {_NEXT} AS nt, lead(temp) {_NEXT} AS t1, lead(rhum) {_NEXT} AS r1,
+             lead(pres) {_NEXT} AS p1, lead(wspd) {_NEXT} AS w1 FROM cleaned)
+SELECT city, time,
+       CASE WHEN nt = time + INTERVAL 1 HOUR THEN t1 END AS target_temp,
+       CASE WHEN nt = time + INTERVAL 1 HOUR THEN r1 END AS target_rhum,
+       CASE WHEN nt = time + INTERVAL 1 HOUR THEN p1 END AS target_pres,
+       CASE WHEN nt = time + INTERVAL 1 HOUR THEN w1 END AS target_wspd
+FROM n"""
+
+RELOAD_TRAINING_CSV_SQL = TRAINING_TABLE_SQL

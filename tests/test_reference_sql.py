@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from nowcast.plans import forecasts, history, ledger, profiling
+from nowcast.plans import forecasts, history, ledger, profiling, training
 from tests.compare import assert_same
 from tests.conftest import data_dir
 
@@ -48,6 +48,15 @@ CASES = {
     "forecast_locations": (forecasts.forecast_locations, forecasts.FORECAST_LOCATIONS_SQL),
     "decode_daily_forecast": (forecasts.decode_daily_forecast, forecasts.DECODE_DAILY_FORECAST_SQL),
     "decode_hourly_forecast": (forecasts.decode_hourly_forecast, forecasts.DECODE_HOURLY_FORECAST_SQL),
+    "next_hour_target": (history.next_hour_target, history.NEXT_HOUR_TARGET_SQL),
+    "strict_next_hour_targets": (history.strict_next_hour_targets, history.STRICT_NEXT_HOUR_TARGETS_SQL),
+    "reload_training_csv": (history.reload_training_csv, history.RELOAD_TRAINING_CSV_SQL),
+    "ordered_split": (training.ordered_split_job, training.ORDERED_SPLIT_SQL),
+    "chronological_split": (training.chronological_split_job, training.CHRONOLOGICAL_SPLIT_SQL),
+    "next_hour_persistence_fit": (training.next_hour_persistence_fit, training.NEXT_HOUR_PERSISTENCE_FIT_SQL),
+    "hourly_for_day": (forecasts.hourly_for_day, forecasts.HOURLY_FOR_DAY_SQL),
+    "daily_forecast_lookup": (forecasts.daily_forecast_lookup, forecasts.DAILY_FORECAST_LOOKUP_SQL),
+    "hourly_forecast_lookup": (forecasts.hourly_forecast_lookup, forecasts.HOURLY_FORECAST_LOOKUP_SQL),
 }
 
 SCALES = ["sf0.001", "odd"]
