@@ -1,10 +1,11 @@
 """Cleaning of the tagged hourly history, in the order the models were built on:
 fill gusts, impute medians, drop exact repeats, cut temperature outliers.
 
-Statistics are exact (``median``/``percentile`` interpolate linearly at p(n-1), as the
-pandas-based experiments did) and pooled over all cities unless ``by`` is given.
-Single-row statistics are attached as scalar subqueries (``DataFrame.scalar()``), which
-Spark evaluates once and inlines, so the row stream needs no join at all.
+Statistics are exact (``median``/``percentile`` interpolate linearly at p(n-1)) and pooled
+over all cities unless ``by`` is given.  Each single-row statistic is computed by one
+aggregation job and enters the row stream as literals: the chain never re-embeds its
+upstream plan (as nested scalar subqueries would, once per statistic and per level),
+so the history is scanned once per statistic, not once per use.
 """
 
 from __future__ import annotations
@@ -49,8 +50,8 @@ def approx_column_medians(df: DataFrame, columns: Sequence[str], accuracy: int =
 
 def impute_median(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Fill NULLs of each column with its exact median over all rows of ``df``."""
-    medians = column_medians(df, columns)
-    return df.withColumns({c: F.coalesce(F.col(c), medians.select(c).scalar()) for c in columns})
+    medians = column_medians(df, columns).first().asDict()
+    return df.withColumns({c: F.coalesce(F.col(c), F.lit(medians[c]).cast("double")) for c in columns})
 
 
 def deduplicate(df: DataFrame) -> DataFrame:
@@ -77,8 +78,10 @@ def iqr_bounds(df: DataFrame, column: str = "temp", by: Sequence[str] = ()) -> D
 
 def filter_iqr(df: DataFrame, column: str = "temp", bounds: DataFrame | None = None) -> DataFrame:
     """Keep rows with lower <= value <= upper, one pair of fences for all rows."""
-    bounds = iqr_bounds(df, column) if bounds is None else bounds
-    return df.where(F.col(column).between(bounds.select("lower").scalar(), bounds.select("upper").scalar()))
+    row = (iqr_bounds(df, column) if bounds is None else bounds).first()
+    if row is None or row["lower"] is None:
+        return df.where(F.lit(False))
+    return df.where(F.col(column).between(F.lit(row["lower"]), F.lit(row["upper"])))
 
 
 def clean_history(history: DataFrame) -> DataFrame:

@@ -56,9 +56,20 @@ def dataset_token(data_dir: str) -> str:
     return f"{safe}-{digest}"
 
 
+RUN_LABEL_CONF = "nowcast.run"
+
+
 def output_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
-    """Where a job over ``data_dir`` keeps a named output, under the checkpoint root."""
-    return "/".join([checkpoint_root(spark), "nowcast", OUTPUT_VERSION, dataset_token(data_dir), *parts])
+    """Where a job over ``data_dir`` keeps a named output, under the checkpoint root.
+
+    Setting the session option ``nowcast.run`` to a label keeps that run's outputs apart
+    (for example a benchmark that must build every table afresh).
+    """
+    run = spark.conf.get(RUN_LABEL_CONF, "") or ""
+    base = [checkpoint_root(spark), "nowcast", OUTPUT_VERSION]
+    if run:
+        base.append("run-" + "".join(ch if ch.isalnum() or ch in "._-" else "_" for ch in run))
+    return "/".join([*base, dataset_token(data_dir), *parts])
 
 
 def table_exists(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
