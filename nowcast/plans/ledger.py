@@ -202,12 +202,13 @@ def prediction_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return p.select("id", record.alias("record"))
 
 
-def feature_rows_from_log(p: DataFrame) -> DataFrame:
-    """Model feature rows rebuilt from logged inputs, in the feature contract's order."""
+def feature_rows_from_log(p: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Model feature rows rebuilt from logged inputs, in the feature contract's order
+    (``carry`` names extra log columns to keep at the end)."""
     srcs = ["temp", "dwpt", "hum", "prcp", "wdir", "wspd", "wpgt", "pres", "coco"]
     feats = {dst: F.coalesce(F.col(f"current_{src}"), F.lit(1.0 if dst == "coco" else 0.0)) for src, dst in zip(srcs, schemas.MEASURES)}
     cal = calendar_columns(F.col("issued_at"))
-    return p.select("id", *[v.alias(k) for k, v in feats.items()], *[v.alias(k) for k, v in cal.items()], "city")
+    return p.select("id", *[v.alias(k) for k, v in feats.items()], *[v.alias(k) for k, v in cal.items()], "city", *carry)
 
 
 def log_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
