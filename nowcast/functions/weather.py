@@ -95,3 +95,12 @@ def parse_iso_time(text: Column) -> Column:
 def trim_unicode(text: Column) -> Column:
     """Strip leading and trailing Unicode White_Space (tabs, no-break spaces, line breaks)."""
     return F.regexp_replace(text, f"^{_WHITE_SPACE}+|{_WHITE_SPACE}+$", "")
+
+
+def round_for_report(x: Column, digits: int = 2) -> Column:
+    """Half-up rounding for display: predictions to 2 decimals, metrics to 3.
+
+    Written as floor(x * 10^d + 0.5) / 10^d so that every engine agrees on ties.
+    """
+    scale = 10.0**digits
+    return F.floor(x * F.lit(scale) + F.lit(0.5)) / F.lit(scale)

@@ -34,3 +34,14 @@ def encode(rows: DataFrame, fit_rows: DataFrame, key: str = "city", out: str = "
         slots = F.array().cast("array<double>")
     numeric = F.array(*[F.col(c).cast("double") for c in schemas.NUMERIC_FEATURES])
     return with_idx.withColumn(out, F.concat(numeric, slots)).drop("_slot")
+
+
+def align_to_contract(df: DataFrame, contract: dict) -> DataFrame:
+    """Columns in the contract's order (numeric features, then categorical ones); extra
+    columns are dropped and absent ones become NULL."""
+    cols = []
+    for c in contract["numeric_features"]:
+        cols.append(F.col(c).cast("double").alias(c) if c in df.columns else F.lit(None).cast("double").alias(c))
+    for c in contract.get("categorical_features", []):
+        cols.append(F.col(c).cast("string").alias(c) if c in df.columns else F.lit(None).cast("string").alias(c))
+    return df.select(*cols)

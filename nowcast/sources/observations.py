@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from nowcast import schemas
 from nowcast.functions.weather import nan_to_null
@@ -36,3 +37,40 @@ def raw_tagged(observations: DataFrame, city_files: DataFrame) -> DataFrame:
     """All raw columns plus city, NaN turned into NULL (for profiling, before cleaning)."""
     tagged = tag_city(observations, city_files)
     return tagged.withColumns({c: nan_to_null(F.col(c)) for c in schemas.RAW_MEASURES})
+
+
+# Columns of an exported observation CSV (the file path is not a column of the file).
+CSV_SCHEMA = T.StructType([f for f in schemas.OBSERVATIONS.fields if f.name != "source_file"])
+
+
+def union_frames(frames: list[DataFrame]) -> DataFrame:
+    """Concatenate by column name, keeping duplicates; absent columns become NULL."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
+
+
+def read_observation_csvs(spark, paths_by_header: dict[tuple[str, ...], list[str]] | list[str]) -> DataFrame:
+    """Read headed observation CSV exports with a declared schema.
+
+    ``paths_by_header`` maps a header (column names in file order) to the files that use
+    it, or is a plain list of files with the standard header.  Each group is read in one
+    distributed scan; ``source_file`` is the file path, for tagging with the manifest.
+    """
+    fields = {f.name: f for f in CSV_SCHEMA.fields}
+    groups = paths_by_header if isinstance(paths_by_header, dict) else {tuple(fields): list(paths_by_header)}
+    frames = []
+    for header, paths in groups.items():
+        schema = T.StructType([fields.get(c, T.StructField(c, T.StringType())) for c in header])
+        df = (
+            spark.read.schema(schema)
+            .option("header", True)
+            .option("mode", "FAILFAST")
+            .option("timestampFormat", "yyyy-MM-dd HH:mm:ss")
+            .csv(list(paths))
+            .withColumn("source_file", F.col("_metadata.file_path"))
+        )
+        frames.append(df)
+    out = union_frames(frames)
+    return out.select(*[F.col(f.name) if f.name in out.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.OBSERVATIONS.fields])
