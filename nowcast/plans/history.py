@@ -158,7 +158,7 @@ def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     return t.agg(F.count(F.lit(1)).alias("n_rows")).withColumn("n_columns", F.lit(len(t.columns)).cast("int"))
 
 
-# ---- reference SQL (DuckDB, over views named as the input tables) ------------------------
+# ---- check SQL: the same results stated in DuckDB, over views named as the input tables ----
 
 _NAN_FREE = ",\n    ".join(f"CASE WHEN isnan(o.{c}) THEN NULL ELSE o.{c} END AS {c}" for c in schemas.RAW_MEASURES)
 

@@ -313,7 +313,7 @@ def recover_pending_actuals(spark: SparkSession, data_dir: str, cutoff=None) ->
     return out
 
 
-# ---- reference SQL (DuckDB, over views named as the input tables) ------------------------
+# ---- check SQL: the same results stated in DuckDB, over views named as the input tables ----
 
 _PRED_COLS = ", ".join(["p.city", *[f"p.{c}" for c in schemas.LOG_INPUTS + schemas.LOG_PREDICTIONS]])
 

@@ -61,7 +61,7 @@ def approx_temperature_quartiles(spark: SparkSession, data_dir: str) -> DataFram
     return profile.approx_quartiles(_history(spark, data_dir), "temp", ["city"])
 
 
-# ---- reference SQL (DuckDB, over views named as the input tables) ------------------------
+# ---- check SQL: the same results stated in DuckDB, over views named as the input tables ----
 
 
 NULL_COUNTS_BY_CITY_SQL = f"WITH raw AS ({RAW_TAGGED_SQL}) " + " UNION ALL ".join(

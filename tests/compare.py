@@ -62,7 +62,7 @@ def assert_same(spark_df, sql: str, data_dir: str) -> None:
     want = duck(sql, data_dir)
     assert list(got.columns) == [c for c in got.columns]
     missing = [c for c in got.columns if c not in want.columns]
-    assert not missing, f"reference lacks columns {missing}"
+    assert not missing, f"SQL result lacks columns {missing}"
     a, b = rows(got, got.columns), rows(want, got.columns)
     if a != b:
         extra = list((a - b).items())[:5]

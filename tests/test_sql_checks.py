@@ -1,4 +1,4 @@
-"""Each job against its DuckDB reference SQL, as multisets of rounded rows."""
+"""Each job against its DuckDB check SQL, as multisets of rounded rows."""
 
 from __future__ import annotations
 
@@ -64,7 +64,7 @@ SCALES = ["sf0.001", "odd"]
 
 @pytest.mark.parametrize("scale", SCALES)
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, name, scale):
+def test_matches_check_sql(spark, name, scale):
     job, sql = CASES[name]
     d = data_dir(scale)
     assert_same(job(spark, d), sql, d)
