@@ -133,8 +133,14 @@ def judge(rows: DataFrame, text: Column, thresholds: list[Threshold] | None = No
 
 
 def keep_sound(docs: DataFrame, thresholds: list[Threshold] | None = None) -> DataFrame:
-    """The rows of ``docs`` whose text passes every rule, with their own columns."""
-    return judge(docs, whole_text(), thresholds).where("kept").select("row.*")
+    """The rows of ``docs`` whose text passes every rule, with their own columns.
+
+    Query listeners see how many were judged and kept.  Observing also holds the filter
+    behind the measures; merged into it, they would be worked out anew for each word.
+    """
+    judged = judge(docs, whole_text(), thresholds).select("row", "kept")
+    counted = judged.observe("quality rules", F.count("*").alias("judged"), F.count_if("kept").alias("kept"))
+    return counted.where("kept").select("row.*")
 
 
 def document_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
