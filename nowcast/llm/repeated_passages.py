@@ -34,8 +34,8 @@ LENGTH = 200
 #: Bytes of the grams that triggers are chosen from, and how many of them a window holds.
 GRAM = 40
 GRAMS = LENGTH - GRAM + 1
-#: Phrases of one trigger that are ordered together.
-SLICE = 2_000
+#: Phrases of one trigger that are ordered together (about 6 MB).
+SLICE = 20_000
 #: Bytes of phrases that are put in order at once.
 CHUNK = 4_000_000
 
