@@ -40,6 +40,9 @@ COMMON, LEAST_WEIGHT = 0.1, 0.5
 #: Rows of random draws; shingles choose theirs by hash.
 DRAWS = 1 << 16
 
+#: Rounds that compare a bucket's unconnected nodes with a few of its core, and how many.
+CORE_ROUNDS, CORE_LEADERS = 3, 4
+
 
 def shingle_sets(texts: list[str]) -> Iterator[np.ndarray]:
     """For each text its elements, sorted: 32 bits each, of which the upper 16 are the shingle's frequency bucket."""
@@ -177,12 +180,17 @@ def similarities(pairs: DataFrame, elements: DataFrame, weights: np.ndarray) ->
 
 
 def _first_round(places: DataFrame, elements: DataFrame, weights: np.ndarray) -> tuple[DataFrame, DataFrame]:
-    """Compare each bucket (``bucket``, ``node``) with its smallest node: the similarities, and what they leave open.
+    """Compare each bucket (``bucket``, ``node``) with one leader: the similarities, and what they leave open.
+
+    The leader is the node that meets most others over all its buckets.  Among copies with
+    edits of their own that is the original, which is closer to each than they are to each other.
 
     Distances obey the triangle inequality.  So a node linked to the leader can only be
     linked to one that is not if the two distances to the leader differ by little.
     """
-    leaders = places.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("n")).where("n > 1")
+    sizes = places.groupBy("bucket").count()
+    met = places.join(sizes, "bucket").groupBy("node").agg(F.struct(F.sum("count"), "node").alias("rank"))
+    leaders = places.join(met, "node").groupBy("bucket").agg(F.max("rank")["node"].alias("leader"))
     led = places.join(leaders, "bucket").where("node != leader").select("bucket", "node", "leader")
     found = stored(similarities(led.select("node", "leader").distinct(), elements, weights), "similarities")
     known = led.join(found, ["node", "leader"]).select("bucket", "node", "similarity")
@@ -193,27 +201,39 @@ def _first_round(places: DataFrame, elements: DataFrame, weights: np.ndarray) ->
     return found, still.select("bucket", "node", (F.col("similarity") >= SIMILAR).alias("joined"))
 
 
-def _next_round(places: DataFrame, elements: DataFrame, weights: np.ndarray, n_leaders: int) -> tuple[DataFrame, DataFrame]:
-    """Compare each bucket with some of the nodes that have not ``joined`` its linked core."""
-    buckets = places.groupBy("bucket").agg(
-        F.min(F.when(~F.col("joined"), F.col("node"))).alias("first"),
-        F.count_if(~F.col("joined")).alias("n_apart"),
-        F.max("joined").alias("has_core"),
-    )
+def _core_leaders(places: DataFrame, n_round: int) -> DataFrame:
+    """``bucket`` and ``leader``: a few random nodes of each bucket's core, the same ones in every bucket they share."""
+    draws = [F.min_by("node", F.xxhash64("node", F.lit(n_round), F.lit(k))).alias(f"leader{k}") for k in range(CORE_LEADERS)]
+    drawn = places.where("joined").groupBy("bucket").agg(*draws)
+    return drawn.select("bucket", F.explode(F.array_distinct(F.array(*drawn.columns[1:]))).alias("leader"))
+
+
+def _other_leaders(places: DataFrame, n_leaders: int) -> DataFrame:
+    """``bucket`` and ``leader``: about ``n_leaders`` nodes of each bucket that have not joined its core, the smallest included."""
+    apart = places.where("NOT joined")
+    buckets = apart.groupBy("bucket").agg(F.min("node").alias("first"), F.count("*").alias("n_apart"))
     picked = F.pmod(F.xxhash64("node", F.lit(n_leaders)), F.ceil(F.col("n_apart") / n_leaders)) == 0
-    rows = places.join(buckets, "bucket").withColumn(
-        "leads", ~F.col("joined") & ((F.col("node") == F.col("first")) | picked)
-    )
-    leaders = rows.where("leads").select("bucket", F.col("node").alias("leader"))
-    led = rows.join(leaders, "bucket").where("node != leader")
+    return apart.join(buckets, "bucket").where((F.col("node") == F.col("first")) | picked).select("bucket", F.col("node").alias("leader"))
+
+
+def _next_round(places: DataFrame, leaders: DataFrame, elements: DataFrame, weights: np.ndarray) -> tuple[DataFrame, DataFrame]:
+    """Compare ``leaders`` with their buckets: the similarities, and the places still open without these leaders.
+
+    Two nodes of the core are connected already and need no comparison.
+    """
+    leaders = stored(leaders, "leaders")
+    marked = places.join(leaders.withColumnRenamed("leader", "node").withColumn("leads", F.lit(True)), ["bucket", "node"], "left")
+    marked = stored(marked.withColumn("leads", F.col("leads").isNotNull()), "places")
+    leading = marked.where("leads").select("bucket", F.col("node").alias("leader"), F.col("joined").alias("from_core"))
+    led = marked.join(leading, "bucket").where("node != leader AND NOT (joined AND from_core)")
     found = stored(similarities(led.select("node", "leader").distinct(), elements, weights), "similarities")
     linked = led.join(found.where(F.col("similarity") >= SIMILAR), ["node", "leader"])
-    # A leader belongs to the core if it is linked to it; where there is none, the first leader starts it.
-    core = linked.groupBy("bucket", "leader").agg(
-        F.max(F.col("joined") | (~F.col("has_core") & (F.col("leader") == F.col("first")))).alias("joins")
-    )
-    joining = linked.join(core.where("joins"), ["bucket", "leader"]).select("bucket", "node").distinct().withColumn("now", F.lit(True))
-    left = rows.where("NOT leads").join(joining, ["bucket", "node"], "left")
+    # A leader belongs to the core if it is linked to it; where there is none, the smallest leader starts it.
+    cores = marked.groupBy("bucket").agg(F.max("joined").alias("has_core"), F.min(F.when(F.col("leads"), F.col("node"))).alias("first"))
+    joins = F.max(F.col("joined") | F.col("from_core") | (~F.col("has_core") & (F.col("leader") == F.col("first"))))
+    core = linked.join(cores, "bucket").groupBy("bucket", "leader").agg(joins.alias("joins")).where("joins")
+    joining = linked.join(core, ["bucket", "leader"]).select("bucket", "node", F.lit(True).alias("now")).distinct()
+    left = marked.where("NOT leads").join(joining, ["bucket", "node"], "left")
     return found, left.select("bucket", "node", (F.col("joined") | F.col("now").isNotNull()).alias("joined"))
 
 
@@ -225,15 +245,17 @@ def links(nodes: DataFrame, weights: np.ndarray) -> DataFrame:
     candidates = places.select("node").distinct()
     elements = stored(nodes.select("node", "elements").join(candidates, "node", "left_semi").dropDuplicates(["node"]), "elements")
     found, places = _first_round(places, elements, weights)
-    rounds, n_leaders = [found], 1
+    rounds = [found]
     while True:
         unsettled = places.groupBy("bucket").agg(F.count_if(~F.col("joined")).alias("apart"), F.count("*").alias("n"))
         places = stored(places.join(unsettled.where("apart > 0 AND n > 1"), "bucket", "left_semi"), "places")
         if places.isEmpty():
             break
-        found, places = _next_round(places, elements, weights, n_leaders)
+        # Most nodes of a class meet one of a few core nodes; only those that do not are compared with all.
+        n = len(rounds)
+        leaders = _core_leaders(places, n) if n <= CORE_ROUNDS else _other_leaders(places, 2 ** (n - CORE_ROUNDS))
+        found, places = _next_round(places, leaders, elements, weights)
         rounds.append(found)
-        n_leaders *= 2
     every = rounds[0]
     for found in rounds[1:]:
         every = every.unionByName(found)
