@@ -43,13 +43,6 @@ def ingest_observation_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(spark, history(spark, data_dir), output_path(spark, data_dir, "history"))
 
 
-def _history_schema():
-    from pyspark.sql import types as T
-
-    fields = {f.name: f for f in schemas.OBSERVATIONS.fields}
-    return T.StructType([T.StructField("city", T.StringType())] + [fields[c] for c in schemas.HISTORY_COLUMNS[1:]])
-
-
 def fill_gust(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.fill_gust(history(spark, data_dir)).select("city", "source_file", "time", "wspd", "wpgt")
 
@@ -128,7 +121,7 @@ def build_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
     table = materialize(spark, training_rows(history(spark, data_dir)), training_table_path(spark, data_dir))
     csv_path = output_path(spark, data_dir, "training_csv")
-    if not table_exists(spark, csv_path, "csv"):
+    if not table_exists(spark, csv_path):
         exchange.write_csv(table, csv_path)
     return table
 
@@ -148,7 +141,7 @@ def reload_training_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     from nowcast.session import table_exists
 
     path = output_path(spark, data_dir, "training_csv_roundtrip")
-    if not table_exists(spark, path, "csv"):
+    if not table_exists(spark, path):
         exchange.write_csv(training_table(spark, data_dir), path)
     return exchange.read_csv(spark, path, schemas.TRAINING_SCHEMA)
 

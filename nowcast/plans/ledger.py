@@ -154,7 +154,7 @@ def dashboard_facets(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = log.select(
         F.explode(
             F.array(
-                F.struct(F.lit("year").alias("facet"), F.year("ts").cast("string").alias("value"), (-F.year("ts")).cast("string").alias("_k")),
+                F.struct(F.lit("year").alias("facet"), F.year("ts").cast("string").alias("value"), F.lpad((F.lit(9999) - F.year("ts")).cast("string"), 4, "0").alias("_k")),
                 F.struct(F.lit("month").alias("facet"), F.date_format("ts", "MMMM").alias("value"), F.lpad(F.month("ts").cast("string"), 2, "0").alias("_k")),
                 F.struct(F.lit("date").alias("facet"), F.date_format("ts", "yyyy-MM-dd").alias("value"), F.lit(None).cast("string").alias("_k")),
                 F.struct(F.lit("city").alias("facet"), F.col("city").alias("value"), F.lit(None).cast("string").alias("_k")),
@@ -313,6 +313,38 @@ def recover_pending_actuals(spark: SparkSession, data_dir: str, cutoff=None) ->
     return out
 
 
+def complete_log(merged: DataFrame, history: DataFrame) -> DataFrame:
+    """The merged log with actuals for every prediction that has any: recorded, else recovered from ``history``.
+
+    ``actual_source`` tells which; values of the two are never mixed in one row.
+    """
+    pending = merged.where("updated_at IS NULL").select("id", "city", F.col("timestamp").alias("issued_at"))
+    recovered = reconcile(pending, history).where("observed_at IS NOT NULL")
+    recovered = recovered.select("id", "observed_at", *[F.col(c).alias(f"_{c}") for c in schemas.LOG_ACTUALS])
+    recorded = F.col("updated_at").isNotNull()
+    source = F.when(recorded, "recorded").when(F.col("observed_at").isNotNull(), "recovered").otherwise("pending")
+    return merged.join(recovered, "id", "left").select(
+        "id",
+        "city",
+        *schemas.LOG_INPUTS,
+        *schemas.LOG_PREDICTIONS,
+        *[F.when(recorded, F.col(c)).otherwise(F.col(f"_{c}")).alias(c) for c in schemas.LOG_ACTUALS],
+        F.date_format("timestamp", "yyyy-MM-dd'T'HH:mm:ss").alias("timestamp"),
+        source.alias("actual_source"),
+    )
+
+
+def complete_prediction_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every logged prediction with what was observed an hour later, however it became known."""
+    return complete_log(apply_actual_updates(spark, data_dir), _history(spark, data_dir))
+
+
+def model_drift_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly realised error per target, to decide when to retrain."""
+    log = apply_actual_updates(spark, data_dir).withColumn("week", F.date_trunc("week", "timestamp").cast("date"))
+    return metrics.accuracy(metrics.long_pairs(log, ["week"], MEASURE_PAIRS), ["week", "target"]).select("week", "target", "n", "rmse")
+
+
 # ---- check SQL: the same results stated in DuckDB, over views named as the input tables ----
 
 _PRED_COLS = ", ".join(["p.city", *[f"p.{c}" for c in schemas.LOG_INPUTS + schemas.LOG_PREDICTIONS]])

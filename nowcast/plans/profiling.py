@@ -39,6 +39,25 @@ def correlation_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.pairwise_correlation(raw, PROFILE_COLUMNS, ["city"])
 
 
+def month_coverage(history: DataFrame) -> DataFrame:
+    """Share of clock hours with a row per city and month, months without any row included."""
+    hours = history.select("city", F.date_trunc("hour", "time").alias("hour")).distinct()
+    found = hours.groupBy("city", F.trunc("hour", "month").alias("month")).agg(F.count("*").alias("n"))
+    months = found.groupBy("city").agg(
+        F.explode(F.sequence(F.min("month"), F.max("month"), F.expr("INTERVAL 1 MONTH"))).alias("month")
+    )
+    present = F.coalesce("n", F.lit(0)).cast("long")
+    in_month = (24 * F.dayofmonth(F.last_day("month"))).cast("int")
+    return months.join(found, ["city", "month"], "left").select(
+        "city", "month", present.alias("hours_present"), in_month.alias("hours_in_month"), (present / in_month).alias("share")
+    )
+
+
+def station_coverage_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How complete each station's months are, to pick training windows."""
+    return month_coverage(ingest_history(read_table(spark, data_dir, "observations"), read_table(spark, data_dir, "city_files")))
+
+
 def temperature_trend(spark: SparkSession, data_dir: str, city: str | None = None) -> DataFrame:
     """One city's raw (time, temp) series; by default the first city of the manifest."""
     raw = _raw(spark, data_dir)

@@ -14,11 +14,13 @@ import os
 
 from pyspark.sql import SparkSession
 
+from nowcast import schemas
+
 _FALLBACK_CHECKPOINT_SUBDIR = "_checkpoints"
 
 # Version of the written tables' layout and semantics; outputs of another version are
 # never reused (a derived table or model is rebuilt instead of read stale).
-OUTPUT_VERSION = "v3"
+OUTPUT_VERSION = "v4"
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -59,9 +61,28 @@ def dataset_token(data_dir: str) -> str:
 RUN_LABEL_CONF = "nowcast.run"
 
 
-def output_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
+def _input_state(spark: SparkSession, data_dir: str) -> str:
+    """A digest of the input files' names, sizes and times; new data gives another one."""
+    jvm = spark._jvm
+    root = jvm.org.apache.hadoop.fs.Path(data_dir)
+    fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    seen = []
+    for name in sorted(schemas.TABLES):
+        table = jvm.org.apache.hadoop.fs.Path(root, f"{name}.parquet")
+        files = fs.listFiles(table, True) if fs.exists(table) else None
+        while files is not None and files.hasNext():
+            f = files.next()
+            seen.append(f"{name}/{f.getPath().getName()} {f.getLen()} {f.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(seen)).encode("utf-8")).hexdigest()[:10]
+
+
+def output_path(spark: SparkSession, data_dir: str, *parts: str, lasting: bool = False) -> str:
     """Where a job over ``data_dir`` keeps a named output, under the checkpoint root.
 
+    An output that follows from its input tables has a folder for each state of the input
+    files, so it is built again after new data lands and older readers keep theirs.  Logs
+    and stream sinks, which grow, are ``lasting``: their folder stays the same.
+
     Setting the session option ``nowcast.run`` to a label keeps that run's outputs apart
     (for example a benchmark that must build every table afresh).
     """
@@ -69,26 +90,23 @@ def output_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
     base = [checkpoint_root(spark), "nowcast", OUTPUT_VERSION]
     if run:
         base.append("run-" + "".join(ch if ch.isalnum() or ch in "._-" else "_" for ch in run))
-    return "/".join([*base, dataset_token(data_dir), *parts])
-
+    state = "lasting" if lasting else f"inputs-{_input_state(spark, data_dir)}"
+    return "/".join([*base, dataset_token(data_dir), state, *parts])
 
-def table_exists(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
-    """Whether a written table can be read at ``path``."""
-    from pyspark.errors import AnalysisException
 
-    try:
-        spark.read.format(fmt).load(path).schema
-    except AnalysisException:
-        return False
-    return True
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a job has completed a table at ``path``; a write that broke off does not count."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    marks = ("_SUCCESS", "_spark_metadata")
+    return any(fs.exists(spark._jvm.org.apache.hadoop.fs.Path(folder, mark)) for mark in marks)
 
 
 def materialize(spark: SparkSession, df, path: str):
-    """Write ``df`` to ``path`` once and return the written table read back.
+    """Write ``df`` to ``path``, unless the completed table is there, and return it read back.
 
-    Outputs are versioned and keyed by their input folder, so a table already written
-    there holds the same rows; it is reused rather than overwritten, which keeps every
-    DataFrame already reading it valid.
+    ``path`` tells the input's state (see :func:`output_path`), so a table found there holds
+    the same rows.
     """
     if not table_exists(spark, path):
         df.write.mode("overwrite").parquet(path)

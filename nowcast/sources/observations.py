@@ -69,7 +69,7 @@ def read_observation_csvs(spark, paths_by_header: dict[tuple[str, ...], list[str
             .option("mode", "FAILFAST")
             .option("timestampFormat", "yyyy-MM-dd HH:mm:ss")
             .csv(list(paths))
-            .withColumn("source_file", F.col("_metadata.file_path"))
+            .withColumn("source_file", F.regexp_replace("_metadata.file_path", "^file:/+", "/"))
         )
         frames.append(df)
     out = union_frames(frames)
