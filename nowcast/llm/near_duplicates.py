@@ -4,10 +4,10 @@
   own; a shingle in more than a tenth of all documents weighs less than others, down to half.
 * Each document draws samples that two documents share with a probability equal to their
   weighted Jaccard similarity.  Bands of samples put similar documents into common buckets.
-* Buckets are compared with one leader at a time instead of pair by pair, and every link is
-  verified by the exact weighted Jaccard similarity.  That similarity's complement is a
-  metric, so distances to a leader prove most other pairs of the bucket apart; the few pairs
-  left open go on to the next leader.  No bucket is capped.
+* Each bucket is compared with one leader, and every link is verified by the exact weighted
+  Jaccard similarity.  That similarity's complement is a metric, so distances to the leader
+  settle most other pairs of the bucket.  Nodes with pairs left open are compared in blocks of
+  bounded size, which give only the links that connect them.  No bucket is capped.
 * Linked documents form classes.
 
 Defined cases: documents with the same shingles are collapsed before any comparison, however
@@ -40,8 +40,8 @@ COMMON, LEAST_WEIGHT = 0.1, 0.5
 #: Rows of random draws; shingles choose theirs by hash.
 DRAWS = 1 << 16
 
-#: Rounds that compare a bucket's unconnected nodes with a few of its core, and how many.
-CORE_ROUNDS, CORE_LEADERS = 3, 4
+#: Nodes of a bucket, and bytes of their elements, in a slice; two slices are compared in one task.
+SLICE_NODES, SLICE_BYTES = 1_000, 8_000_000
 
 
 def shingle_sets(texts: list[str]) -> Iterator[np.ndarray]:
@@ -74,15 +74,39 @@ def shingle_sets(texts: list[str]) -> Iterator[np.ndarray]:
             yield np.unique((bucket | rest).astype(np.uint32))
 
 
-def shingle_weights(docs: DataFrame) -> np.ndarray:
-    """The inverse document frequency of every frequency bucket, scaled to at most 1, over all documents."""
+def document_key() -> Column:
+    """Tells documents apart and orders them by ``doc_id``, a missing one last."""
+    return F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id"), F.xxhash64(whole_text()).alias("text"))
+
+
+def shingled(docs: DataFrame) -> DataFrame:
+    """``key``, ``node`` (a digest of its elements; null without words) and ``elements`` of each row."""
+
+    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [elements.tobytes() for elements in shingle_sets(batch["text"].to_pylist())]
+            nodes = [hashlib.md5(elements).digest() if elements else None for elements in sets]
+            yield pa.RecordBatch.from_arrays([batch["key"], pa.array(nodes, pa.binary()), pa.array(sets, pa.binary())], ["key", "node", "elements"])
+
+    rows = docs.select(document_key().alias("key"), whole_text().alias("text"))
+    return rows.mapInArrow(shingle, f"key {rows.schema['key'].dataType.simpleString()}, node binary, elements binary")
+
+
+def _arrays(column: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
+    """The elements of each row, without copying them."""
+    return [np.frombuffer(elements.as_buffer(), dtype=np.uint32) for elements in column]
+
+
+def shingle_weights(rows: DataFrame) -> np.ndarray:
+    """The inverse document frequency of every frequency bucket, scaled to at most 1, over all ``rows`` with ``elements``."""
     size = 1 << FREQUENCY_BITS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size + 1, dtype=np.int64)
         for batch in batches:
-            for elements in shingle_sets(batch["text"].to_pylist()):
-                total[np.unique(elements >> np.uint32(16))] += 1
+            for elements in _arrays(batch["elements"]):
+                held = elements >> np.uint32(16)
+                total[held[np.diff(held, prepend=np.uint32(size)) != 0]] += 1
                 total[size] += 1
         yield pa.RecordBatch.from_pydict({"counts": pa.array([total.tobytes()], pa.binary())})
 
@@ -94,7 +118,7 @@ def shingle_weights(docs: DataFrame) -> np.ndarray:
         yield pa.RecordBatch.from_pydict({"counts": pa.array([total.tobytes()], pa.binary())})
 
     # Half a megabyte from each task, added up in a few tasks before the sum reaches the Spark driver.
-    parts = docs.select(whole_text().alias("text")).mapInArrow(count, "counts binary").repartition(8).mapInArrow(add, "counts binary")
+    parts = rows.select("elements").mapInArrow(count, "counts binary").repartition(8).mapInArrow(add, "counts binary")
     total = sum((np.frombuffer(row.counts, dtype=np.int64) for row in parts.collect()), np.zeros(size + 1, dtype=np.int64))
     share = np.maximum(total[:size], 1) / max(total[size], 1)
     return np.clip(np.log(share) / np.log(COMMON), LEAST_WEIGHT, 1.0)
@@ -134,28 +158,17 @@ def band_keys(elements: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return sums.view(np.int64)
 
 
-def document_key() -> Column:
-    """Tells documents apart and orders them by ``doc_id``, a missing one last."""
-    return F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id"), F.xxhash64(whole_text()).alias("text"))
-
+def bucket_places(nodes: DataFrame, weights: np.ndarray) -> DataFrame:
+    """``bucket``, ``node`` and the ``size`` of its elements in bytes: each node once in every band's bucket."""
 
-def sketches(docs: DataFrame, weights: np.ndarray) -> DataFrame:
-    """``key``, ``node`` (a digest of its elements; null without words), ``elements`` and ``buckets`` of each row."""
-
-    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = list(shingle_sets(batch["text"].to_pylist()))
-            columns = {
-                "key": batch["key"],
-                "node": pa.array([hashlib.md5(s.tobytes()).digest() if len(s) else None for s in sets], pa.binary()),
-                "elements": pa.array([s.tobytes() for s in sets], pa.binary()),
-                "buckets": pa.array([band_keys(s, weights) if len(s) else [] for s in sets], pa.list_(pa.int64())),
-            }
-            yield pa.RecordBatch.from_pydict(columns)
+            buckets = pa.array([band_keys(elements, weights) for elements in _arrays(batch["elements"])], pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([batch["node"], batch["size"], buckets], ["node", "size", "buckets"])
 
-    rows = docs.select(document_key().alias("key"), whole_text().alias("text"))
-    key_type = rows.schema["key"].dataType.simpleString()
-    return rows.mapInArrow(sketch, f"key {key_type}, node binary, elements binary, buckets array<bigint>")
+    rows = nodes.select("node", F.octet_length("elements").alias("size"), "elements")
+    sampled = rows.mapInArrow(sample, "node binary, size int, buckets array<bigint>")
+    return sampled.select(F.explode("buckets").alias("bucket"), "node", "size").distinct()
 
 
 def similarities(pairs: DataFrame, elements: DataFrame, weights: np.ndarray) -> DataFrame:
@@ -191,75 +204,71 @@ def _first_round(places: DataFrame, elements: DataFrame, weights: np.ndarray) ->
     sizes = places.groupBy("bucket").count()
     met = places.join(sizes, "bucket").groupBy("node").agg(F.struct(F.sum("count"), "node").alias("rank"))
     leaders = places.join(met, "node").groupBy("bucket").agg(F.max("rank")["node"].alias("leader"))
-    led = places.join(leaders, "bucket").where("node != leader").select("bucket", "node", "leader")
+    led = places.join(leaders, "bucket").where("node != leader")
     found = stored(similarities(led.select("node", "leader").distinct(), elements, weights), "similarities")
-    known = led.join(found, ["node", "leader"]).select("bucket", "node", "similarity")
+    known = led.join(found, ["node", "leader"]).select("bucket", "node", "size", "similarity")
     apart = known.where(F.col("similarity") < SIMILAR).groupBy("bucket").agg(F.max("similarity").alias("nearest"))
     still = known.join(apart, "bucket").where(
         (F.col("similarity") < SIMILAR) | (F.col("similarity") <= F.col("nearest") + (1 - SIMILAR) + 1e-9)
     )
-    return found, still.select("bucket", "node", (F.col("similarity") >= SIMILAR).alias("joined"))
-
+    return found, still.select("bucket", "node", "size", (F.col("similarity") >= SIMILAR).alias("joined"))
 
-def _core_leaders(places: DataFrame, n_round: int) -> DataFrame:
-    """``bucket`` and ``leader``: a few random nodes of each bucket's core, the same ones in every bucket they share."""
-    draws = [F.min_by("node", F.xxhash64("node", F.lit(n_round), F.lit(k))).alias(f"leader{k}") for k in range(CORE_LEADERS)]
-    drawn = places.where("joined").groupBy("bucket").agg(*draws)
-    return drawn.select("bucket", F.explode(F.array_distinct(F.array(*drawn.columns[1:]))).alias("leader"))
 
+def _blocks(places: DataFrame) -> DataFrame:
+    """``places`` dealt to blocks of bounded size (``bucket``, ``low``, ``high``), so that any two of a bucket meet in one.
 
-def _other_leaders(places: DataFrame, n_leaders: int) -> DataFrame:
-    """``bucket`` and ``leader``: about ``n_leaders`` nodes of each bucket that have not joined its core, the smallest included."""
-    apart = places.where("NOT joined")
-    buckets = apart.groupBy("bucket").agg(F.min("node").alias("first"), F.count("*").alias("n_apart"))
-    picked = F.pmod(F.xxhash64("node", F.lit(n_leaders)), F.ceil(F.col("n_apart") / n_leaders)) == 0
-    return apart.join(buckets, "bucket").where((F.col("node") == F.col("first")) | picked).select("bucket", F.col("node").alias("leader"))
-
+    A bucket that is too large for one block is sliced, and a block holds two of its slices.
+    """
+    needed = F.ceil(F.greatest(F.count("*") / SLICE_NODES, F.sum("size") / SLICE_BYTES))
+    buckets = places.groupBy("bucket").agg(needed.alias("slices"), F.count_if(~F.col("joined")).alias("apart"), F.count("*").alias("n"))
+    sliced = places.join(buckets.where("apart > 0 AND n > 1"), "bucket").withColumn("slice", F.pmod(F.xxhash64("node"), "slices"))
+    dealt = sliced.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1)))
+    return dealt.where("slices = 1 OR other != slice").select(
+        "bucket", F.least("slice", "other").alias("low"), F.greatest("slice", "other").alias("high"), "node", "joined"
+    )
 
-def _next_round(places: DataFrame, leaders: DataFrame, elements: DataFrame, weights: np.ndarray) -> tuple[DataFrame, DataFrame]:
-    """Compare ``leaders`` with their buckets: the similarities, and the places still open without these leaders.
 
-    Two nodes of the core are connected already and need no comparison.
-    """
-    leaders = stored(leaders, "leaders")
-    marked = places.join(leaders.withColumnRenamed("leader", "node").withColumn("leads", F.lit(True)), ["bucket", "node"], "left")
-    marked = stored(marked.withColumn("leads", F.col("leads").isNotNull()), "places")
-    leading = marked.where("leads").select("bucket", F.col("node").alias("leader"), F.col("joined").alias("from_core"))
-    led = marked.join(leading, "bucket").where("node != leader AND NOT (joined AND from_core)")
-    found = stored(similarities(led.select("node", "leader").distinct(), elements, weights), "similarities")
-    linked = led.join(found.where(F.col("similarity") >= SIMILAR), ["node", "leader"])
-    # A leader belongs to the core if it is linked to it; where there is none, the smallest leader starts it.
-    cores = marked.groupBy("bucket").agg(F.max("joined").alias("has_core"), F.min(F.when(F.col("leads"), F.col("node"))).alias("first"))
-    joins = F.max(F.col("joined") | F.col("from_core") | (~F.col("has_core") & (F.col("leader") == F.col("first"))))
-    core = linked.join(cores, "bucket").groupBy("bucket", "leader").agg(joins.alias("joins")).where("joins")
-    joining = linked.join(core, ["bucket", "leader"]).select("bucket", "node", F.lit(True).alias("now")).distinct()
-    left = marked.where("NOT leads").join(joining, ["bucket", "node"], "left")
-    return found, left.select("bucket", "node", (F.col("joined") | F.col("now").isNotNull()).alias("joined"))
+def _block_links(weights: np.ndarray):
+    """Compares the nodes of a block that have not joined with all others; gives links that connect what is similar."""
+
+    def link(block: pa.Table) -> pa.Table:
+        sets = _arrays(block["elements"])
+        ends = np.cumsum([len(elements) for elements in sets])
+        starts = np.concatenate([[0], ends[:-1]])
+        found, ids = np.unique(np.concatenate(sets), return_inverse=True)
+        weight = weights[found >> np.uint32(16)]
+        total = np.add.reduceat(weight[ids], starts)
+        joined = block["joined"].to_numpy()
+        label = np.where(joined, len(sets), np.arange(len(sets)))
+        links = [np.empty((0, 2), dtype=np.int64)]
+        for i in np.flatnonzero(~joined):
+            own = ids[starts[i] : ends[i]]
+            held = np.zeros(len(found))
+            held[own] = weight[own]
+            shared = np.add.reduceat(held[ids], starts)
+            similar = np.flatnonzero(shared / (total + total[i] - shared) >= SIMILAR)
+            # One link to each class that this node is not yet connected with.
+            classes, first = np.unique(label[similar], return_index=True)
+            others = similar[first[classes != label[i]]]
+            links.append(np.column_stack([np.full(len(others), i), others]))
+            label[np.isin(label, classes)] = label[i]
+        one, other = np.concatenate(links).T
+        return pa.table({"node": block["node"].take(pa.array(one)), "leader": block["node"].take(pa.array(other))})
+
+    return link
 
 
 def links(nodes: DataFrame, weights: np.ndarray) -> DataFrame:
     """``node`` and ``leader`` of verified links that connect every class of similar nodes."""
-    places = nodes.select("node", F.explode("buckets").alias("bucket")).distinct()
+    places = stored(bucket_places(nodes, weights), "buckets")
     shared = places.groupBy("bucket").count().where("count > 1").select("bucket")
     places = stored(places.join(shared, "bucket", "left_semi"), "places")
     candidates = places.select("node").distinct()
     elements = stored(nodes.select("node", "elements").join(candidates, "node", "left_semi").dropDuplicates(["node"]), "elements")
-    found, places = _first_round(places, elements, weights)
-    rounds = [found]
-    while True:
-        unsettled = places.groupBy("bucket").agg(F.count_if(~F.col("joined")).alias("apart"), F.count("*").alias("n"))
-        places = stored(places.join(unsettled.where("apart > 0 AND n > 1"), "bucket", "left_semi"), "places")
-        if places.isEmpty():
-            break
-        # Most nodes of a class meet one of a few core nodes; only those that do not are compared with all.
-        n = len(rounds)
-        leaders = _core_leaders(places, n) if n <= CORE_ROUNDS else _other_leaders(places, 2 ** (n - CORE_ROUNDS))
-        found, places = _next_round(places, leaders, elements, weights)
-        rounds.append(found)
-    every = rounds[0]
-    for found in rounds[1:]:
-        every = every.unionByName(found)
-    return every.where(F.col("similarity") >= SIMILAR).select("node", "leader").distinct()
+    found, still = _first_round(places, elements, weights)
+    blocks = _blocks(stored(still, "open-places")).join(elements, "node")
+    rest = blocks.groupBy("bucket", "low", "high").applyInArrow(_block_links(weights), "node binary, leader binary")
+    return found.where(F.col("similarity") >= SIMILAR).select("node", "leader").union(rest)
 
 
 def connected(edges: DataFrame) -> DataFrame:
@@ -281,8 +290,8 @@ def connected(edges: DataFrame) -> DataFrame:
 
 def classify(docs: DataFrame) -> DataFrame:
     """``key``, ``class_key`` (the key that stays) and ``class_size`` of every row."""
-    weights = shingle_weights(docs)
-    sketched = stored(sketches(docs, weights), "sketches")
+    sketched = stored(shingled(docs), "shingles")
+    weights = shingle_weights(sketched)
     labels = connected(links(sketched.where("node IS NOT NULL"), weights))
     alone = F.coalesce("label", "node", F.unhex(F.md5(F.to_json("key"))))
     rows = sketched.select("key", "node").join(labels, "node", "left").select("key", alone.alias("label"))
