@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nowcast.llm.corpus import read_corpus, whole_text
-from nowcast.llm.text_features import present, repeated_share
+from nowcast.llm.text_features import present, repeated_share, runs
 
 BITS = 18
 WORDING, SHAPE = (6,), (3,)
@@ -77,12 +77,15 @@ def fit(texts: list[str], grade: np.ndarray, shares: dict[int, float]) -> GradeM
     if len(grades) < 2:
         return GradeModel(grades, np.zeros(size), thresholds)
     level = np.searchsorted(grades, grade)
-    rows, columns = features(texts)
 
-    # Keep features whose frequency differs between grades; the others only cost time.
-    counts = np.array([np.bincount(columns[level[rows] == k], minlength=size) for k in range(len(grades))])
+    # Keep features whose frequency differs between grades; the others only cost time and memory.
+    counts = np.zeros((len(grades), size), dtype=np.int64)
+    for first, part in runs(texts):
+        rows, columns = features(part)
+        counts += [np.bincount(columns[level[first + rows] == k], minlength=size) for k in range(len(grades))]
     rates = (counts + 1) / (np.bincount(level, minlength=len(grades))[:, None] + 2)
     telling = (counts.sum(axis=0) >= MIN_TEXTS) & (np.log(rates.max(axis=0) / rates.min(axis=0)) >= MIN_LOG_RATIO)
+    rows, columns = features(texts, telling)
     kept = telling[columns]
     rows, columns = rows[kept], columns[kept]
 

@@ -11,18 +11,23 @@ import numpy as np
 BLOCK = 1_000_000
 
 
-def blocks(texts: list[str]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Runs of consecutive texts: the first one's index, their code points end to end, and where each ends."""
+def runs(texts: list[str]) -> Iterator[tuple[int, list[str]]]:
+    """Runs of consecutive texts that fit a block: the first one's index, and the texts."""
     first, size = 0, 0
     for i, text in enumerate(texts):
         size += len(text)
         if size >= BLOCK or i + 1 == len(texts):
-            part = texts[first : i + 1]
-            codes = np.frombuffer("".join(part).encode("utf-32-le", "surrogatepass"), dtype="<u4")
-            yield first, codes, np.cumsum([len(t) for t in part])
+            yield first, texts[first : i + 1]
             first, size = i + 1, 0
 
 
+def blocks(texts: list[str]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Runs of consecutive texts: the first one's index, their code points end to end, and where each ends."""
+    for first, part in runs(texts):
+        codes = np.frombuffer("".join(part).encode("utf-32-le", "surrogatepass"), dtype="<u4")
+        yield first, codes, np.cumsum([len(t) for t in part])
+
+
 def ngram_hashes(codes: np.ndarray, n: int, bits: int) -> np.ndarray:
     """For each position with ``n`` code points from it on, their hash in ``bits`` bits."""
     if len(codes) < n:
@@ -89,12 +94,14 @@ def present(
     found = []
     for first, codes, ends in blocks(texts):
         codes = shapes(codes) if shaped else codes
+        block = []
         for n in ngrams:
             grams = ngram_hashes(codes, n, bits)
             at = np.arange(len(grams)) if wanted is None else np.flatnonzero(wanted[grams])
             text, inside = owners(ends, at, n)
-            found.append(((first + text[inside]) << bits) | grams[at[inside]])
-    return np.unique(np.concatenate(found)) if found else np.empty(0, dtype=np.int64)
+            block.append(((first + text[inside]) << bits) | grams[at[inside]])
+        found.append(np.unique(np.concatenate(block)))
+    return np.concatenate(found) if found else np.empty(0, dtype=np.int64)
 
 
 def repeated_share(texts: list[str], n: int = 24) -> np.ndarray:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nowcast.llm.corpus import read_corpus, whole_text
-from nowcast.llm.text_features import present
+from nowcast.llm.text_features import present, runs
 
 NGRAMS = (4, 6)
 BITS = 19
@@ -56,15 +56,18 @@ def fit(texts: list[str], toxic: np.ndarray, toxic_share: float) -> ToxicityMode
     if not 0 < toxic_share < 1 or toxic.all() or not toxic.any():
         prior = min(max(toxic_share, 1e-6), 1 - 1e-6)
         return ToxicityModel(weights, float(np.log(prior / (1 - prior))))
-    pairs = present(texts, NGRAMS, BITS)
-    rows, grams = pairs >> BITS, pairs & (size - 1)
-    in_toxic = np.bincount(grams[toxic[rows]], minlength=size)
-    in_other = np.bincount(grams[~toxic[rows]], minlength=size)
+    # Count all n-grams run by run, then hold only the telling ones of all texts at once.
+    in_toxic, in_other = np.zeros(size, dtype=np.int64), np.zeros(size, dtype=np.int64)
+    for first, part in runs(texts):
+        pairs = present(part, NGRAMS, BITS)
+        rows, grams = first + (pairs >> BITS), pairs & (size - 1)
+        in_toxic += np.bincount(grams[toxic[rows]], minlength=size)
+        in_other += np.bincount(grams[~toxic[rows]], minlength=size)
     rate = [(n + SMOOTHING) / (k.sum() + 2 * SMOOTHING) for n, k in ((in_toxic, toxic), (in_other, ~toxic))]
     ratio = np.log(rate[0] / rate[1])
     ratio[(in_toxic + in_other < MIN_TEXTS) | (np.abs(ratio) < MIN_LOG_RATIO)] = 0.0
-    telling = ratio[grams] != 0
-    rows, grams = rows[telling], grams[telling]
+    pairs = present(texts, NGRAMS, BITS, ratio != 0)
+    rows, grams = pairs >> BITS, pairs & (size - 1)
 
     # Accelerated gradient descent on the weighted logistic loss of the scaled features.
     importance = np.where(toxic, toxic_share / toxic.sum(), (1 - toxic_share) / (~toxic).sum())
