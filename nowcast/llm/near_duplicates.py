@@ -2,6 +2,8 @@
 
 * A document is the multiset of its 5-word shingles.  Repeats count as elements of their
   own; a shingle in more than a tenth of all documents weighs less than others, down to half.
+  A group of copies counts about once in that share, however large it is, so its own size
+  does not make the words that its members share weigh less than their edits.
 * Each document draws samples that two documents share with a probability equal to their
   weighted Jaccard similarity.  Bands of samples put similar documents into common buckets.
 * Each bucket is compared with one leader, and every link is verified by the exact weighted
@@ -19,7 +21,7 @@ words are like nothing else, each a class of its own.  The class id is the small
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -37,6 +39,12 @@ BANDS, ROWS = 14, 4
 FREQUENCY_BITS = 16
 #: Shingles in a smaller share of the documents have full weight; no weight is below LEAST_WEIGHT.
 COMMON, LEAST_WEIGHT = 0.1, 0.5
+#: Each band's buckets are counted in this many bits, to tell how many copies a document has.
+COPY_BITS = 12
+#: What one document adds to a frequency, divided by its copies; whole numbers add up alike in any order.
+UNIT = 1 << 30
+#: Copies with edits spread over a few buckets, so a group adds up to this many units, which never count as common.
+LARGEST_GROUP = 4
 #: Rows of random draws; shingles choose theirs by hash.
 DRAWS = 1 << 16
 
@@ -80,16 +88,24 @@ def document_key() -> Column:
 
 
 def shingled(docs: DataFrame) -> DataFrame:
-    """``key``, ``node`` (a digest of its elements; null without words) and ``elements`` of each row."""
+    """``key``, ``node`` (a digest of its elements; null without words), ``elements`` and ``slots`` of each row.
+
+    ``slots`` are the first bits of the row's bucket in each band when all shingles weigh alike.
+    """
+    alike = np.ones(1 << FREQUENCY_BITS)
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [elements.tobytes() for elements in shingle_sets(batch["text"].to_pylist())]
+            sets, slots = [], []
+            for elements in shingle_sets(batch["text"].to_pylist()):
+                sets.append(elements.tobytes())
+                slots.append((band_keys(elements, alike).view(np.uint64) >> np.uint64(64 - COPY_BITS)).astype(np.uint32).tobytes())
             nodes = [hashlib.md5(elements).digest() if elements else None for elements in sets]
-            yield pa.RecordBatch.from_arrays([batch["key"], pa.array(nodes, pa.binary()), pa.array(sets, pa.binary())], ["key", "node", "elements"])
+            columns = [pa.array(nodes, pa.binary()), pa.array(sets, pa.binary()), pa.array(slots, pa.binary())]
+            yield pa.RecordBatch.from_arrays([batch["key"], *columns], ["key", "node", "elements", "slots"])
 
     rows = docs.select(document_key().alias("key"), whole_text().alias("text"))
-    return rows.mapInArrow(shingle, f"key {rows.schema['key'].dataType.simpleString()}, node binary, elements binary")
+    return rows.mapInArrow(shingle, f"key {rows.schema['key'].dataType.simpleString()}, node binary, elements binary, slots binary")
 
 
 def _arrays(column: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
@@ -97,31 +113,55 @@ def _arrays(column: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
     return [np.frombuffer(elements.as_buffer(), dtype=np.uint32) for elements in column]
 
 
-def shingle_weights(rows: DataFrame) -> np.ndarray:
-    """The inverse document frequency of every frequency bucket, scaled to at most 1, over all ``rows`` with ``elements``."""
-    size = 1 << FREQUENCY_BITS
+def _added_up(rows: DataFrame, size: int, count: Callable[[pa.RecordBatch, np.ndarray], None]) -> np.ndarray:
+    """The sum of ``size`` whole numbers over all ``rows``; ``count`` adds a batch's share to them."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(size + 1, dtype=np.int64)
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size, dtype=np.int64)
         for batch in batches:
-            for elements in _arrays(batch["elements"]):
-                held = elements >> np.uint32(16)
-                total[held[np.diff(held, prepend=np.uint32(size)) != 0]] += 1
-                total[size] += 1
+            count(batch, total)
         yield pa.RecordBatch.from_pydict({"counts": pa.array([total.tobytes()], pa.binary())})
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(size + 1, dtype=np.int64)
+        total = np.zeros(size, dtype=np.int64)
         for batch in batches:
             for counts in batch["counts"]:
                 total += np.frombuffer(counts.as_buffer(), dtype=np.int64)
         yield pa.RecordBatch.from_pydict({"counts": pa.array([total.tobytes()], pa.binary())})
 
     # Half a megabyte from each task, added up in a few tasks before the sum reaches the Spark driver.
-    parts = rows.select("elements").mapInArrow(count, "counts binary").repartition(8).mapInArrow(add, "counts binary")
-    total = sum((np.frombuffer(row.counts, dtype=np.int64) for row in parts.collect()), np.zeros(size + 1, dtype=np.int64))
-    share = np.maximum(total[:size], 1) / max(total[size], 1)
-    return np.clip(np.log(share) / np.log(COMMON), LEAST_WEIGHT, 1.0)
+    parts = rows.mapInArrow(each, "counts binary").repartition(8).mapInArrow(add, "counts binary")
+    return sum((np.frombuffer(row.counts, dtype=np.int64) for row in parts.collect()), np.zeros(size, dtype=np.int64))
+
+
+def _places(slots: pa.Array) -> np.ndarray:
+    """For each row, where its slot of each band stands in the counts of all bands."""
+    return np.array(_arrays(slots), dtype=np.int64).reshape(-1, BANDS) + (np.arange(BANDS) << COPY_BITS)
+
+
+def shingle_weights(rows: DataFrame) -> np.ndarray:
+    """The inverse document frequency of every frequency bucket, scaled to at most 1, over all ``rows`` of ``shingled``.
+
+    A row counts as one divided by the rows in its fullest slot.  Nearly every copy shares a
+    slot with a good part of its group, so the group as a whole counts as a few documents.
+    """
+    size = 1 << FREQUENCY_BITS
+
+    def count_slots(batch: pa.RecordBatch, total: np.ndarray) -> None:
+        total += np.bincount(_places(batch["slots"]).ravel(), minlength=len(total))
+
+    filled = _added_up(rows.select("slots"), BANDS << COPY_BITS, count_slots)
+
+    def count_shingles(batch: pa.RecordBatch, total: np.ndarray) -> None:
+        units = UNIT // filled[_places(batch["slots"])].max(axis=1, initial=1)
+        for elements, unit in zip(_arrays(batch["elements"]), units):
+            held = elements >> np.uint32(16)
+            total[held[np.diff(held, prepend=np.uint32(size)) != 0]] += unit
+            total[size] += unit
+
+    total = _added_up(rows.select("elements", "slots"), size + 1, count_shingles)
+    share = np.maximum(total[:size], LARGEST_GROUP * UNIT) / max(total[size], LARGEST_GROUP * UNIT)
+    return np.clip(np.log(np.minimum(share, 1.0)) / np.log(COMMON), LEAST_WEIGHT, 1.0)
 
 
 @lru_cache(maxsize=1)
