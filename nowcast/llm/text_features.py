@@ -105,17 +105,13 @@ def present(
 
 
 def repeated_share(texts: list[str], n: int = 24) -> np.ndarray:
-    """How much of each text repeats itself: the share of its ``n``-character windows that stand in it before.
-
-    Windows are chosen by their content, one in eight, so equal ones are chosen alike.
-    """
+    """How much of each text repeats itself: the share of its ``n``-character windows that stand in it before."""
     share = np.zeros(len(texts))
     for first, codes, ends in blocks(texts):
         grams = (window_hashes(codes, n) >> np.uint64(33)).astype(np.int64)
-        at = np.flatnonzero(grams % 8 == 0)
-        text, inside = owners(ends, at, n)
-        keys = np.unique((text[inside] << 31) | grams[at[inside]])
-        chosen = np.bincount(text[inside], minlength=len(ends))
-        share[first : first + len(ends)] = 1 - np.bincount(keys >> 31, minlength=len(ends)) / np.maximum(chosen, 1)
-        share[first : first + len(ends)][chosen == 0] = 0
+        text, inside = owners(ends, np.arange(len(grams)), n)
+        keys = np.unique((text[inside] << 31) | grams[inside])
+        windows = np.bincount(text[inside], minlength=len(ends))
+        share[first : first + len(ends)] = 1 - np.bincount(keys >> 31, minlength=len(ends)) / np.maximum(windows, 1)
+        share[first : first + len(ends)][windows == 0] = 0
     return share

@@ -7,7 +7,7 @@ from collections import Counter
 
 import numpy as np
 
-from nowcast.llm import html_text, quality_grades, quality_rules, toxicity
+from nowcast.llm import html_text, quality_grades, quality_rules, text_features, toxicity
 from nowcast.llm.corpus import whole_text
 from tests.llm.conftest import prose
 
@@ -106,3 +106,12 @@ def test_minimum_cut_is_the_cheapest_labelling():
 
         best = min(cost([bool(n >> i & 1) for i in range(6)]) for n in range(64))
         assert np.isclose(cost(html_text.minimum_cut(odds, ties)), best)
+
+
+def test_repeated_share_sees_every_short_phrase():
+    """Made-up texts that repeat one phrase of a few characters."""
+    phrases = ["Und ", "ab", "to be ", "x", *(f"w{i} " for i in range(40))]
+    share = text_features.repeated_share([phrase * 100 for phrase in phrases] + ["too short", ""])
+    for phrase, found in zip(phrases, share):
+        assert found == 1 - len(phrase) / (len(phrase) * 100 - 23)
+    assert share[-2:].tolist() == [0, 0]
