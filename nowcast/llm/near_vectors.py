@@ -40,6 +40,8 @@ TABLES, PART = 16, 16
 PROBES = 2
 #: Distance of the lattice's coordinates for vectors of 64 components; parts of longer vectors are shorter.
 SCALE = 0.22
+#: Vectors decoded at once: 4 million distances to neighbouring lattice points.
+SKETCHED = 500
 #: Vectors of a bucket in a slice; two slices are compared in one task.
 SLICE = 1_000
 
@@ -111,8 +113,10 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             x = values[(ends[rows] - size)[:, None] + np.arange(size)]
             x = x / np.abs(x).max(axis=1, keepdims=True)
             x /= np.linalg.norm(x, axis=1, keepdims=True)
-            for row, unit, own in zip(rows, x, cells(x, kind[rows])):
-                units[row], buckets[row] = unit.tobytes(), own
+            for at in range(0, len(x), SKETCHED):
+                part = slice(at, at + SKETCHED)
+                for row, unit, own in zip(rows[part], x[part], cells(x[part], kind[rows[part]])):
+                    units[row], buckets[row] = unit.tobytes(), own
         columns = [pa.array(units, pa.binary()), pa.array(buckets, pa.list_(pa.int64()))]
         yield pa.RecordBatch.from_arrays([batch["node"], batch["n"], *columns], ["node", "n", "unit", "buckets"])
 

@@ -37,8 +37,8 @@ from nowcast.llm.text_features import runs
 from nowcast.llm.token_store import read_tokenizer
 
 PIECES_FILE = "piece_bpe_32k.model"
-#: Words that a Python worker remembers before it starts afresh (about 80 MB).
-REMEMBERED = 250_000
+#: Words that a Python worker remembers before it starts afresh (about 130 MB).
+REMEMBERED = 400_000
 #: Links whose weights every task holds (8 MB).
 FREQUENT = 500_000
 
@@ -118,9 +118,9 @@ class Aligner:
     def _second_tokens(self, words: list[str], sizes: np.ndarray) -> tuple[np.ndarray, ...]:
         """The same for the second tokenizer; ``sizes`` are the bytes of each word with its space."""
         spans = [text.pieces for text in self.other.encode(words, return_type="proto", num_threads=1)]
-        ids = np.array([p.id for pieces in spans for p in pieces], dtype=np.int64)
         counts = np.array([len(pieces) for pieces in spans])
-        starts, ends = np.array([(p.begin, p.end) for pieces in spans for p in pieces], dtype=np.int64).reshape(-1, 2).T
+        tokens = chain.from_iterable((p.id, p.begin, p.end) for pieces in spans for p in pieces)
+        ids, starts, ends = np.fromiter(tokens, dtype=np.int64, count=3 * counts.sum()).reshape(-1, 3).T
         # Spans leave out the space before a word.  Of a character's single bytes, only the last has a span.
         known = ends > starts
         ends = ends + np.repeat(np.cumsum(sizes) - sizes, counts) + 1
@@ -147,7 +147,7 @@ class Aligner:
             return
 
         word_ends = np.cumsum(sizes)
-        cuts = np.intersect1d(a_ends, b_ends)
+        cuts = a_ends[b_ends[np.searchsorted(b_ends, a_ends)] == a_ends]
         groups = np.diff(np.searchsorted(cuts, word_ends, side="right"), prepend=0)
         # The tokens of each group, first those of one tokenizer, then those of the other.
         place = np.concatenate([2 * np.searchsorted(cuts, a_ends), 2 * np.searchsorted(cuts, b_ends) + 1])
