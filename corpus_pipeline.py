@@ -35,9 +35,19 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """``doc_id``, ``ids`` and ``n_tokens`` of every document of the mixture."""
-    encoded = byte_bpe.encode(docs, byte_bpe.read_ranks())
-    return encoded.withColumn("n_tokens", (F.octet_length("ids") / 4).cast("long"))
+    """``doc_id``, ``ids`` and ``n_tokens`` of every document of the mixture, in random order again.
+
+    Long texts take another way through the encoder, so each row carries its random place.
+    """
+    place = F.xxhash64(F.monotonically_increasing_id(), "doc_id").alias("place")
+    placed = docs.select(F.struct("doc_id", place).alias("doc_id"), "text")
+    encoded = byte_bpe.encode(placed, byte_bpe.read_ranks()).select("doc_id.*", "ids")
+    return (
+        encoded.withColumn("n_tokens", (F.octet_length("ids") / 4).cast("long"))
+        .repartition("place")
+        .sortWithinPartitions("place")
+        .drop("place")
+    )
 
 
 STAGES = [

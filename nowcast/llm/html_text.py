@@ -47,15 +47,24 @@ SELF_ENDING_STOPS = set("ul ol dl table article section div body nav aside foote
 #: Evidence for content (log odds) by surrounding element and by words in its class, id or role.
 BY_TAG = {"article": 4.0, "main": 3.0, "nav": -9.0, "footer": -9.0, "aside": -9.0, "form": -9.0, "dialog": -9.0, "menu": -9.0, "head": -9.0}
 HEADER = -9.0
-BY_NAME = [
-    (re.compile(r"(?:^|[-_ ])(?:ads?|adverts?|advertisement|advertising|sponsor(?:ed)?|promo(?:tion)?|banner|cookies?|consent|gdpr|notices?|popup|modal|newsletter|subscribe|signup|login|sidebar|side-bar|widget|menu|nav|navbar|navigation|breadcrumbs?|pagination|pager|footer|comments?|disqus|replies|respond|related|recommended|share|sharing|social|tags|toolbar|search|complementary|contentinfo|masthead|alert)(?:$|[-_ ])", re.IGNORECASE), -9.0),
-    (re.compile(r"(?:^|[-_ ])(?:article|content|main|post|entry|story|body)(?:$|[-_ ])", re.IGNORECASE), 1.5),
-]
+#: Words for what others add to a page; they count on every element.
+ADDED = set("ad ads advert adverts advertisement advertising sponsor sponsored promo promotion comment comments disqus replies respond related recommended".split())
+#: Words for a page's furniture.  On an article they tell its subject, and around an article they tell the layout.
+FURNITURE = set(
+    "banner cookie cookies consent gdpr notice notices popup modal newsletter subscribe signup login sidebar side-bar widget menu nav navbar navigation breadcrumb"
+    " breadcrumbs pagination pager footer share sharing social tags toolbar search complementary contentinfo masthead alert".split()
+)
+CONTENT = set("article content main post entry story body".split())
+#: A name that begins so tells what an element has or lacks, not what it is.
+MODIFIERS = ("has-", "with-", "without-", "no-")
+BY_NAME, BY_CONTENT_NAME = -9.0, 1.5
+#: What is left of the furniture words around an article, inside it.
+AROUND_ARTICLE = 0.2
 PRIOR = 0.5
 BY_LENGTH = 0.7
 BY_LINKS = -4.0
 #: Cost of different labels for blocks side by side under one parent; it halves with each level between them.
-SMOOTHNESS = 1.0
+SMOOTHNESS = 2.0
 
 
 @dataclass(eq=False)
@@ -66,6 +75,7 @@ class Element:
     around: Element | None
     depth: int = 0
     evidence: float = 0.0
+    furniture: float = 0.0
     in_article: bool = False
     in_link: bool = False
 
@@ -83,10 +93,15 @@ class Block:
     linked: int = 0
 
 
-def _named(attributes: str) -> float:
-    """Evidence in an element's class, id and role."""
-    names = " ".join(filter(None, (x for found in NAMES.findall(attributes) for x in found)))
-    return next((weight for pattern, weight in BY_NAME if pattern.search(names)), 0.0) if names else 0.0
+def _named(attributes: str) -> tuple[float, float]:
+    """Evidence in an element's class, id and role: for its being content or an addition, and for furniture."""
+    names = [name for found in NAMES.findall(attributes) for x in found for name in x.lower().split()]
+    words = {w for name in names if not name.startswith(MODIFIERS) for w in [name, *re.split("[-_]", name)]}
+    if words & ADDED:
+        return BY_NAME, 0.0
+    if words & FURNITURE:
+        return 0.0, BY_NAME
+    return BY_CONTENT_NAME if words & CONTENT else 0.0, 0.0
 
 
 def _opened(name: str, attributes: str, around: Element) -> Element:
@@ -98,13 +113,17 @@ def _opened(name: str, attributes: str, around: Element) -> Element:
             around = element.around
             break
     evidence = HEADER if name == "header" and not around.in_article else BY_TAG.get(name, 0.0)
+    furniture = around.furniture
     if name not in ("html", "body"):
-        evidence += _named(attributes)
+        named, own = _named(attributes)
+        evidence += named
+        furniture = furniture * AROUND_ARTICLE if name in ("article", "main") else furniture + own
     return Element(
         name,
         around,
         around.depth + 1,
         around.evidence + evidence,
+        furniture,
         around.in_article or name in ("article", "main"),
         around.in_link or name == "a",
     )
@@ -142,7 +161,7 @@ def text_blocks(page: str) -> list[Block]:
 def content_odds(block: Block, text: str) -> float:
     """The classifier: log odds that a block is content."""
     linked = min(1.0, block.linked / max(1, sum(map(len, block.parts))))
-    return PRIOR + block.inside.evidence + BY_LENGTH * math.log1p(len(text) / 20) + BY_LINKS * linked
+    return PRIOR + block.inside.evidence + block.inside.furniture + BY_LENGTH * math.log1p(len(text) / 20) + BY_LINKS * linked
 
 
 def _steps_between(a: Element, b: Element) -> int:
@@ -160,11 +179,11 @@ def tree_ties(blocks: list[Block]) -> list[dict[int, float]]:
     """For each block, the cost of labelling it unlike its neighbours on the page and under its parent."""
     ties: list[dict[int, float]] = [{} for _ in blocks]
     last_under: dict[int, int] = {}
-    for i, block in enumerate(blocks):
-        own = next((element for element in block.inside.up() if element.tag not in INLINE), block.inside)
+    around = [next((element for element in block.inside.up() if element.tag not in INLINE), block.inside) for block in blocks]
+    for i, own in enumerate(around):
         parent = id(own.around)
         for j in {i - 1, last_under.get(parent, -1)} - {-1}:
-            apart = _steps_between(block.inside, blocks[j].inside)
+            apart = _steps_between(own, around[j])
             ties[i][j] = ties[j][i] = SMOOTHNESS * 0.5 ** max(0, apart - 2)
         last_under[parent] = i
     return ties

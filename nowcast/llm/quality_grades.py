@@ -9,7 +9,8 @@ classes), and how far the text repeats itself.  The model is fitted on the Spark
 a bounded sample of rated rows and has a fixed size; scoring runs on the executors.
 
 Defined cases: a missing or empty text has no features and gets the sample's usual grades.
-Unrated rows are not learnt from.  With ratings of one grade only, every text gets it.
+Unrated rows are not learnt from.  With ratings of one grade only, every text gets it; without
+any, every text gets grade 0.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nowcast.llm.corpus import read_corpus, whole_text
+from nowcast.llm.corpus import labelled_sample, read_corpus, whole_text
 from nowcast.llm.text_features import present, repeated_share, runs
 
 BITS = 18
@@ -107,18 +108,12 @@ def fit(texts: list[str], grade: np.ndarray, shares: dict[int, float]) -> GradeM
     return GradeModel(grades, w, thresholds)
 
 
-def fit_on(rated: DataFrame) -> GradeModel:
-    """Fit on the columns ``text`` and ``grade`` (an integer), taking at most ``SAMPLE`` rows of each grade."""
-    known = rated.where("grade IS NOT NULL").select(whole_text().alias("text"), F.col("grade").cast("int").alias("grade"))
-    counts = {row["grade"]: row["count"] for row in known.groupBy("grade").count().collect()}
-    if not counts:
-        raise ValueError("no rated text to learn from")
-    texts, grade = [], []
-    for g in sorted(counts):
-        part = known.where(F.col("grade") == g).orderBy(F.xxhash64("text"), "text").limit(SAMPLE).toArrow()
-        texts += part["text"].to_pylist()
-        grade += part["grade"].to_pylist()
-    return fit(texts, np.array(grade), {g: n / sum(counts.values()) for g, n in counts.items()})
+def fit_on(docs: DataFrame, ratings: DataFrame) -> GradeModel:
+    """Fit on the texts of ``docs`` whose ``doc_id`` has a ``grade`` (an integer), taking at most ``SAMPLE`` of each grade."""
+    counts, sample = labelled_sample(docs, ratings, "grade", SAMPLE)
+    drawn = set(sample["kind"].to_pylist())
+    counts = {g: n for g, n in counts.items() if g in drawn} or {0: 1}
+    return fit(sample["text"].to_pylist(), sample["kind"].to_numpy(), {g: n / sum(counts.values()) for g, n in counts.items()})
 
 
 def grade_texts(docs: DataFrame, model: GradeModel, least: int) -> DataFrame:
@@ -138,9 +133,14 @@ def grade_texts(docs: DataFrame, model: GradeModel, least: int) -> DataFrame:
 
 
 def document_quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Grade of every document: 0 poor, 1 well formed but toxic, 2 well formed; well-formed ones are kept."""
+    """Grade of every document: 0 poor, 1 well formed but toxic, 2 well formed; well-formed ones are kept.
+
+    A quarter of the documents is ``held_out``: their labels are not learnt from, so they show how well the model grades.
+    """
     docs = read_corpus(spark, data_dir, "documents").select("doc_id", "text")
-    labels = read_corpus(spark, data_dir, "labels").where("quality IS NOT NULL AND toxic IS NOT NULL")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2
+    labels = read_corpus(spark, data_dir, "labels").where("quality IS NOT NULL AND toxic IS NOT NULL").where(~held_out)
     grade = F.when(F.col("quality") == 0, 0).when(F.col("toxic") > 0, 1).otherwise(2)
-    model = fit_on(docs.join(labels.select("doc_id", grade.alias("grade")), "doc_id"))
-    return grade_texts(docs, model, least=1).withColumn("kept", F.col("tail_probability") >= 0.5)
+    model = fit_on(docs, labels.select("doc_id", grade.alias("grade")))
+    graded = grade_texts(docs, model, least=1)
+    return graded.withColumn("kept", F.col("tail_probability") >= 0.5).withColumn("held_out", held_out)

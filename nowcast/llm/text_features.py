@@ -87,6 +87,11 @@ def shapes(codes: np.ndarray) -> np.ndarray:
     return np.where(codes < len(table), table[np.minimum(codes, len(table) - 1)], np.uint32(ord("a")))
 
 
+def distinct(sorted_values: np.ndarray) -> np.ndarray:
+    """Each of the sorted values once."""
+    return sorted_values[np.append(True, sorted_values[1:] != sorted_values[:-1])[: len(sorted_values)]]
+
+
 def present(
     texts: list[str], ngrams: tuple[int, ...], bits: int, wanted: np.ndarray | None = None, shaped: bool = False
 ) -> np.ndarray:
@@ -100,7 +105,7 @@ def present(
             at = np.arange(len(grams)) if wanted is None else np.flatnonzero(wanted[grams])
             text, inside = owners(ends, at, n)
             block.append(((first + text[inside]) << bits) | grams[at[inside]])
-        found.append(np.unique(np.concatenate(block)))
+        found.append(distinct(np.sort(np.concatenate(block))))
     return np.concatenate(found) if found else np.empty(0, dtype=np.int64)
 
 
@@ -110,7 +115,7 @@ def repeated_share(texts: list[str], n: int = 24) -> np.ndarray:
     for first, codes, ends in blocks(texts):
         grams = (window_hashes(codes, n) >> np.uint64(33)).astype(np.int64)
         text, inside = owners(ends, np.arange(len(grams)), n)
-        keys = np.unique((text[inside] << 31) | grams[inside])
+        keys = distinct(np.sort((text[inside] << 31) | grams[inside]))
         windows = np.bincount(text[inside], minlength=len(ends))
         share[first : first + len(ends)] = 1 - np.bincount(keys >> 31, minlength=len(ends)) / np.maximum(windows, 1)
         share[first : first + len(ends)][windows == 0] = 0

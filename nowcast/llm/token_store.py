@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from nowcast.llm.corpus import read_corpus, stored, whole_text
+from nowcast.llm.text_features import runs
 from nowcast.session import checkpoint_root
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -36,8 +37,8 @@ END_ID = 0
 SEQUENCE = 2_048
 #: Sequences in one record batch: 4 MB of ids.
 BATCH = 1_024
-#: Words whose ids a Python worker remembers before it starts afresh (about 150 MB).
-REMEMBERED = 1_000_000
+#: Words whose ids a Python worker remembers before it starts afresh (about 50 MB).
+REMEMBERED = 200_000
 
 _SCHEMA = pa.schema([("ids", pa.list_(pa.uint16(), SEQUENCE)), ("mask", pa.list_(pa.bool_(), SEQUENCE))])
 
@@ -152,9 +153,10 @@ def _writer(folder: str, definition: str):
             writer = SequenceWriter(sink)
             for batch in batches:
                 doc_ids.append(batch["doc_id"])
-                for ids in encoder.encode(batch["text"].to_pylist()):
-                    writer.append(ids + end)
-                    sizes.append(len(ids) // 2 + 1)
+                for _, texts in runs(batch["text"].to_pylist()):
+                    for ids in encoder.encode(texts):
+                        writer.append(ids + end)
+                        sizes.append(len(ids) // 2 + 1)
             writer.close()
         if sizes:
             n = np.array(sizes, dtype=np.int64)
@@ -190,24 +192,36 @@ def write_tokens(docs: DataFrame, folder: str, definition: str) -> DataFrame:
 
 
 class SequenceReader:
-    """Random access to the ids of one stream file, without copying it where it can be mapped."""
+    """Access to the ids of one stream file, without copying them where it can be mapped.
+
+    Holds the batches of the ids read last.  Reading on takes the next ones, and reading
+    further back starts afresh.
+    """
 
     def __init__(self, folder: str, name: str):
-        system, path = _open(folder)
-        local = isinstance(system, pafs.LocalFileSystem)
-        source = pa.memory_map(f"{path}/{name}") if local else system.open_input_stream(f"{path}/{name}")
-        batches = list(pa.ipc.open_stream(source))
-        self.ids = [batch["ids"].flatten().to_numpy() for batch in batches]
-        self.starts = np.cumsum([0, *map(len, self.ids)])
+        self.system, path = _open(folder)
+        self.path = f"{path}/{name}"
+        self._start()
+
+    def _start(self) -> None:
+        local = isinstance(self.system, pafs.LocalFileSystem)
+        self.batches = iter(pa.ipc.open_stream(pa.memory_map(self.path) if local else self.system.open_input_stream(self.path)))
+        self.first, self.last, self.held = 0, 0, []
 
     def read(self, at: int, n: int) -> np.ndarray:
-        first = int(np.searchsorted(self.starts, at, side="right")) - 1
-        found = []
-        while n > 0:
-            part = self.ids[first][at - self.starts[first] :][:n]
-            found.append(part)
-            at, n, first = at + len(part), n - len(part), first + 1
-        return found[0] if len(found) == 1 else np.concatenate(found)
+        if at < self.first:
+            self._start()
+        while self.last < at + n:
+            self.held.append(next(self.batches)["ids"].flatten().to_numpy())
+            self.last += len(self.held[-1])
+            while self.first + len(self.held[0]) <= at and len(self.held) > 1:
+                self.first += len(self.held.pop(0))
+        parts, start = [], self.first
+        for ids in self.held:
+            parts.append(ids[max(0, at - start) : max(0, at + n - start)])
+            start += len(ids)
+        parts = [part for part in parts if len(part)]
+        return parts[0] if len(parts) == 1 else np.concatenate(parts)
 
 
 def read_tokens(index: DataFrame, folder: str) -> DataFrame:

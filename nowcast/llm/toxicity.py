@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nowcast.llm.corpus import read_corpus, whole_text
+from nowcast.llm.corpus import labelled_sample, read_corpus, whole_text
 from nowcast.llm.text_features import present, runs
 
 NGRAMS = (4, 6)
@@ -85,14 +85,11 @@ def fit(texts: list[str], toxic: np.ndarray, toxic_share: float) -> ToxicityMode
     return ToxicityModel((w * ratio).astype(np.float32), bias)
 
 
-def fit_on(labelled: DataFrame) -> ToxicityModel:
-    """Fit on the columns ``text`` and ``toxic`` (0 or 1), taking at most ``SAMPLE`` rows of each kind."""
-    known = labelled.where("toxic IS NOT NULL").select(whole_text().alias("text"), (F.col("toxic") > 0).alias("toxic"))
-    share = known.agg(F.avg(F.col("toxic").cast("int"))).first()[0] or 0.0
-    kinds = [known.where(kind).orderBy(F.xxhash64("text"), "text").limit(SAMPLE) for kind in ("toxic", "NOT toxic")]
-    sample = kinds[0].union(kinds[1]).toArrow()
-    toxic = np.array(sample["toxic"].to_pylist(), dtype=bool)
-    return fit(sample["text"].to_pylist(), toxic, share)
+def fit_on(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """Fit on the texts of ``docs`` whose ``doc_id`` has a ``toxic`` label (0 or 1), taking at most ``SAMPLE`` of each kind."""
+    counts, sample = labelled_sample(docs, labels.withColumn("toxic", F.col("toxic") > 0), "toxic", SAMPLE)
+    share = counts.get(1, 0) / max(1, sum(counts.values()))
+    return fit(sample["text"].to_pylist(), sample["kind"].to_numpy() == 1, share)
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -113,7 +110,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus(spark, data_dir, "documents").select("doc_id", "text")
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2
     labels = read_corpus(spark, data_dir, "labels").select("doc_id", "toxic").where(~held_out)
-    model = fit_on(docs.join(labels, "doc_id"))
+    model = fit_on(docs, labels)
     return score(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
     )

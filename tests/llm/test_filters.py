@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from nowcast.llm import html_text, quality_grades, quality_rules, text_features, toxicity
 from nowcast.llm.corpus import whole_text
@@ -54,6 +56,46 @@ def test_toxicity_generalises_to_unseen_texts():
     assert 0 <= scores[-1] <= 1
 
 
+def labelled(spark, n: int = 240):
+    """Made-up documents, every fourth toxic, and their labels."""
+    texts = [prose(i, 50) + (" you vile wretch " if i % 4 == 0 else " ") + prose(i + 900, 20) for i in range(n)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return docs, spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(n)], "doc_id long, toxic int")
+
+
+def test_held_out_labels_leave_the_scores_unchanged(spark, tmp_path):
+    docs, labels = labelled(spark)
+    scores = []
+    for flipped in (False, True):
+        folder = str(tmp_path / str(flipped))
+        held_out = [i for i in range(240) if zlib.crc32(str(i).encode()) % 4 == 2]
+        toxic = F.when(F.col("doc_id").isin(held_out) & F.lit(flipped), 1 - F.col("toxic")).otherwise(F.col("toxic"))
+        docs.write.parquet(f"{folder}/documents.parquet")
+        labels.withColumn("toxic", toxic).write.parquet(f"{folder}/labels.parquet")
+        scores.append(sorted(toxicity.document_toxicity(spark, folder).collect()))
+    assert scores[0] == scores[1]
+    assert {r.doc_id for r in scores[0] if r.held_out} == set(held_out)
+    assert all(r.predicted == (r.doc_id % 4 == 0) for r in scores[0])
+
+
+def test_models_without_labels_or_documents(spark, docs, no_docs):
+    no_labels = spark.createDataFrame([], "doc_id long, toxic int, grade int")
+    assert {r.score < 0.01 for r in toxicity.score(docs, toxicity.fit_on(docs, no_labels)).collect()} == {True}
+    model = quality_grades.fit_on(docs, no_labels)
+    assert {tuple(r[1:]) for r in quality_grades.grade_texts(docs, model, least=1).collect()} == {(0.0, 0.0)}
+    assert quality_grades.grade_texts(no_docs, model, least=1).count() == 0
+
+
+def test_grades_of_unseen_texts(spark):
+    """Made-up junk, marked and good texts; every fifth is held out."""
+    kinds = (" ### $$$" * 9, " obnoxious blather again", "")
+    rows = [(i, prose(i, 60) + kinds[i % 3], i % 3) for i in range(600)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string, grade int")
+    model = quality_grades.fit_on(texts.select("doc_id", "text"), texts.where("doc_id % 5 > 0").select("doc_id", "grade"))
+    graded = quality_grades.grade_texts(texts, model, least=1).where("doc_id % 5 = 0").collect()
+    assert np.mean([round(r.expected_grade) == r.doc_id % 3 for r in graded]) > 0.9
+
+
 def test_one_kind_of_label_gives_its_share():
     model = toxicity.fit(["a b c"], np.array([False]), 0.0)
     assert model.score(["anything"], model.weights != 0)[0] < 0.01
@@ -91,6 +133,28 @@ def test_main_text_of_broken_pages():
     assert html_text.main_text("<article>" + "<p>word one two</p>" * 3_000).count("word") == 3_000
 
 
+def test_layout_words_do_not_hide_the_article():
+    text = prose(7, 30)
+    for page in (
+        '<div class="layout has-sidebar"><article>{}</article></div>',
+        '<div class="with-sidebar"><div class="content">{}</div></div>',
+        '<article id="search-engines">{}</article>',
+        '<article class="post tags-linux">{}</article>',
+        '<div class="sidebar-page"><main>{}</main><div class="sidebar">More pages</div></div>',
+        '<article>{}</article><section class="comments"><article class="comment">Nice post!</article></section>',
+    ):
+        assert html_text.main_text(page.format(text)) == text
+
+
+def test_neighbours_decide_on_a_doubtful_block():
+    """A paragraph that is one link looks like a menu, but not between two paragraphs of prose."""
+    link, text = '<p><a href="x">The full report</a></p>', f"<p>{prose(8, 40)}</p>"
+    (block,) = html_text.text_blocks(link)
+    assert html_text.content_odds(block, "The full report") < 0
+    assert html_text.main_text(link) == ""
+    assert "The full report" in html_text.main_text(text + link + text)
+
+
 def test_minimum_cut_is_the_cheapest_labelling():
     random = np.random.default_rng(3)
     for _ in range(50):
