@@ -1,0 +1,256 @@
+"""Gradient-boosted regression trees from histograms, for several targets at once.
+
+Rows are binned once and written as packed blocks.  Each level of a round's trees takes one
+pass over the blocks: every block sums its residuals by open leaf, feature and bin, for all
+targets, and only these sums reach the Spark driver, which chooses the splits.  Of two
+siblings only the smaller is summed; the other is its parent less that one.
+
+A block's predictions so far stay in the memory of the Python worker that made them.  They are
+no more than a shortcut: a worker that has not seen a block, for example after an executor
+was lost, applies the finished rounds again.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+from types import SimpleNamespace
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+ROUNDS = 200
+LEARNING_RATE = 0.05
+BINS = 64
+#: Rows in a block; one task sums one block or more.
+BLOCK_ROWS = 50_000
+#: Open leaves of a level, over all targets; each takes 9 KB on the Spark driver with nine features.
+OPEN_LEAVES = 40_000
+
+NODE = np.dtype([("feature", "u1"), ("cut", "u1"), ("left", "<i4"), ("value", "<f8")])
+
+
+@dataclass(frozen=True)
+class Ensemble:
+    """``trees[target]`` holds each round's nodes; a row goes left up to ``edges[feature][cut]``, and right beyond it."""
+
+    features: list[str]
+    edges: list[np.ndarray]
+    base: dict[str, float]
+    trees: dict[str, list[np.ndarray]]
+
+    def predict(self, values: np.ndarray) -> dict[str, np.ndarray]:
+        """The prediction of every target for rows of raw feature values."""
+        bins = binned(values, self.edges)
+        found = {}
+        for target, trees in self.trees.items():
+            found[target] = np.full(len(values), self.base[target])
+            for tree in trees:
+                found[target] += tree["value"][descend(tree, bins, np.zeros(len(bins), dtype=np.int32))]
+        return found
+
+
+def binned(values: np.ndarray, edges: list[np.ndarray]) -> np.ndarray:
+    """The bin of every value: 0 up to the first edge, and so on; missing values are in the last one."""
+    return np.column_stack([np.searchsorted(e, column) for e, column in zip(edges, values.T)]).astype(np.uint8)
+
+
+def descend(tree: np.ndarray, bins: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    """Move each row on from its node to a leaf."""
+    rows = np.arange(len(nodes))
+    while True:
+        rows = rows[tree["left"][nodes[rows]] >= 0]
+        if not len(rows):
+            return nodes
+        at = tree[nodes[rows]]
+        nodes[rows] = at["left"] + (bins[rows, at["feature"]] > at["cut"])
+
+
+def pack_blocks(rows: DataFrame, features: Sequence[str], labels: Sequence[str], edges: list[np.ndarray], path: str) -> DataFrame:
+    """Write complete rows as blocks of bins and labels, and return them read back."""
+    columns = [F.col(c).cast("double").alias(c) for c in [*features, *labels]]
+    data = rows.select(*columns).dropna(subset=list(labels))
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = np.column_stack([column.to_numpy(zero_copy_only=False) for column in batch.columns])
+            block = [uuid.uuid4().hex], [binned(values[:, : len(features)], edges).tobytes()], [values[:, len(features) :].tobytes()]
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in block], ["block", "bins", "labels"])
+
+    parts = -(-data.count() // BLOCK_ROWS)
+    data.repartition(max(1, parts)).mapInArrow(pack, "block string, bins binary, labels binary").write.mode("overwrite").parquet(path)
+    return rows.sparkSession.read.schema("block string, bins binary, labels binary").parquet(path)
+
+
+#: Of the blocks that this Python worker has seen in the current fit: finished rounds, predictions and the rows' nodes.
+_SEEN: dict[str, dict[str, list]] = {}
+
+
+def _level_sums(fit: str, base: np.ndarray, finished: list, trees: list[np.ndarray], wanted: list[np.ndarray], size: int):
+    """Sums of residuals and row counts of the ``wanted`` nodes of each target's tree, by feature and bin."""
+
+    def add_up(blocks: Iterator[tuple[str, bytes, bytes]]) -> Iterator[np.ndarray]:
+        if fit not in _SEEN:
+            _SEEN.clear()
+        seen = _SEEN.setdefault(fit, {})
+        total = np.zeros((sum(map(len, wanted)), size, BINS, 2))
+        for block, packed, packed_labels in blocks:
+            bins, labels = np.frombuffer(packed, np.uint8).reshape(-1, size), np.frombuffer(packed_labels).reshape(-1, len(base))
+            done, predicted, nodes = seen.get(block) or (0, np.tile(base, (len(bins), 1)), None)
+            for earlier in finished[done:]:
+                for k, tree in enumerate(earlier.value):
+                    start = nodes[k] if nodes is not None else np.zeros(len(bins), dtype=np.int32)
+                    predicted[:, k] += tree["value"][descend(tree, bins, start)]
+                nodes = None
+            nodes = nodes if nodes is not None else np.zeros((len(base), len(bins)), dtype=np.int32)
+            first = 0
+            for k, tree in enumerate(trees):
+                nodes[k] = descend(tree, bins, nodes[k])
+                slot = np.full(len(tree), -1)
+                slot[wanted[k]] = first + np.arange(len(wanted[k]))
+                first += len(wanted[k])
+                rows = np.flatnonzero(slot[nodes[k]] >= 0)
+                cell = ((slot[nodes[k][rows]][:, None] * size + np.arange(size)) * BINS + bins[rows]).ravel()
+                residual = np.repeat(labels[rows, k] - predicted[rows, k], size)
+                total[..., 0] += np.bincount(cell, residual, minlength=total[..., 0].size).reshape(total.shape[:3])
+                total[..., 1] += np.bincount(cell, minlength=total[..., 1].size).reshape(total.shape[:3])
+            seen[block] = [len(finished), predicted, nodes]
+        yield total
+
+    return add_up
+
+
+def best_splits(sums: np.ndarray, least: int) -> tuple[np.ndarray, ...]:
+    """For each node: whether a split lowers the squared error, its feature and bin, and the sums to its left."""
+    left = np.cumsum(sums, axis=2)
+    whole = left[:, :1, -1:, :]
+    right = whole - left
+    with np.errstate(divide="ignore", invalid="ignore"):
+        gain = left[..., 0] ** 2 / left[..., 1] + right[..., 0] ** 2 / right[..., 1] - whole[..., 0] ** 2 / whole[..., 1]
+    gain[(left[..., 1] < least) | (right[..., 1] < least)] = -1.0
+    best = gain.reshape(len(gain), -1).argmax(axis=1)
+    feature, cut = np.unravel_index(best, gain.shape[1:])
+    each = np.arange(len(gain))
+    return gain[each, feature, cut] > 1e-9, feature, cut, left[each, feature, cut]
+
+
+def grow(sums_of: Callable, finish: Callable, targets: int, rounds: int, max_depth: int | None, least: int) -> list[list[np.ndarray]]:
+    """The trees of every round.  ``sums_of`` adds up wanted nodes; ``finish`` is told a round's trees."""
+    kept = []
+    for _ in range(rounds):
+        trees = [np.array([(0, 0, -1, 0.0)], dtype=NODE) for _ in range(targets)]
+        owner, node = np.arange(targets), np.zeros(targets, dtype=np.int64)
+        sums, depth = sums_of(trees, [np.zeros(1, dtype=np.int64)] * targets), 0
+        for tree, (total, n) in zip(trees, sums[:, 0].sum(axis=1)):
+            tree["value"][0] = LEARNING_RATE * total / max(n, 1)
+        while len(node) <= OPEN_LEAVES and depth != max_depth:
+            split, feature, cut, left = best_splits(sums, least)
+            if not split.any():
+                break
+            depth += 1
+            owner, node, feature, cut, parent = (x[split] for x in (owner, node, feature, cut, sums))
+            halves = np.stack([left[split], parent[:, 0].sum(axis=1) - left[split]], axis=1)
+            first = np.zeros(len(node), dtype=np.int64)
+            for k, tree in enumerate(trees):
+                own = owner == k
+                first[own] = len(tree) + 2 * np.arange(own.sum())
+                tree["feature"][node[own]], tree["cut"][node[own]], tree["left"][node[own]] = feature[own], cut[own], first[own]
+                grown = np.zeros(2 * own.sum(), dtype=NODE)
+                grown["left"] = -1
+                grown["value"] = (LEARNING_RATE * halves[own, :, 0] / halves[own, :, 1]).ravel()
+                trees[k] = np.concatenate([tree, grown])
+            # Only leaves with enough rows for two are looked at again.
+            worth = halves[:, :, 1] >= 2 * least
+            again = worth.any(axis=1)
+            if not again.any() or depth == max_depth:
+                break
+            owner, first, parent, halves, worth = (x[again] for x in (owner, first, parent, halves, worth))
+            right_is_less = halves[:, 1, 1] < halves[:, 0, 1]
+            less = sums_of(trees, [(first + right_is_less)[owner == k] for k in range(targets)])
+            more = parent - less
+            swap = right_is_less[:, None, None, None]
+            sums = np.stack([np.where(swap, more, less), np.where(swap, less, more)], axis=1)[worth]
+            owner, node = np.repeat(owner, 2)[worth.ravel()], np.stack([first, first + 1], axis=1)[worth]
+        finish(trees)
+        kept.append(trees)
+    return kept
+
+
+def fit(
+    rows: DataFrame, features: Sequence[str], labels: dict[str, str], path: str, max_depth: int | None = None, least: int = 20, rounds: int = ROUNDS
+) -> Ensemble:
+    """Boosted trees for each target (``labels``: target to label column) with at least ``least`` rows in a leaf.
+
+    ``path`` is a folder for the packed rows.  Without ``max_depth``, trees grow until no leaf
+    can be split, or until a level has ``OPEN_LEAVES`` leaves.  Rows that fit a single block
+    need no sums from elsewhere, so one task for each target grows the same trees without
+    returning to the Spark driver for each level.
+    """
+    context, size = rows.sparkSession.sparkContext, len(features)
+    shares = [k / BINS for k in range(1, BINS)]
+    edges = [np.unique(e) for e in rows.select(*[F.col(f).cast("double") for f in features]).approxQuantile(list(features), shares, 0.001)]
+    means = rows.agg(*[F.avg(label).alias(target) for target, label in labels.items()]).first().asDict()
+    base = np.array([means[target] or 0.0 for target in labels])
+    blocks = pack_blocks(rows, features, list(labels.values()), edges, path).rdd.map(tuple).persist()
+    name = uuid.uuid4().hex
+
+    if blocks.count() <= 1:
+
+        def own_labels(block: tuple[str, bytes, bytes]) -> list[tuple]:
+            columns = np.frombuffer(block[2]).reshape(-1, len(base)).T
+            return [(k, (block[0], block[1], column.tobytes())) for k, column in enumerate(columns)]
+
+        def alone(held: Iterator[tuple]) -> Iterator[tuple]:
+            for k, block in held:
+                finished, fit_name = [], f"{name}-{k}"
+                sums_of = lambda trees, wanted: next(_level_sums(fit_name, base[k : k + 1], finished, trees, wanted, size)([block]))
+                finish = lambda trees: finished.append(SimpleNamespace(value=trees))
+                yield k, [trees[0] for trees in grow(sums_of, finish, 1, rounds, max_depth, least)]
+
+        by_target = dict(blocks.flatMap(own_labels).partitionBy(len(labels), int).mapPartitions(alone).collect())
+        found = list(zip(*(by_target.get(k, []) for k in range(len(labels)))))
+    else:
+        finished = []
+        sums_of = lambda trees, wanted: blocks.mapPartitions(_level_sums(name, base, finished, trees, wanted, size)).treeReduce(np.add)
+        found = grow(sums_of, lambda trees: finished.append(context.broadcast(trees)), len(labels), rounds, max_depth, least)
+        for trees in finished:
+            trees.unpersist()
+    blocks.unpersist()
+    return Ensemble(list(features), edges, dict(zip(labels, base.tolist())), {target: [trees[k] for trees in found] for k, target in enumerate(labels)})
+
+
+def predict(rows: DataFrame, model: Ensemble, outputs: dict[str, str], keep: Sequence[str]) -> DataFrame:
+    """``keep`` and one prediction column for each target (``outputs``: target to column)."""
+    held = rows.select(*keep, *[F.col(f).cast("double").alias(f"_x{i}") for i, f in enumerate(model.features)])
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = np.column_stack([batch[f"_x{i}"].to_numpy(zero_copy_only=False) for i in range(len(model.features))])
+            found = model.predict(values)
+            columns = [*[batch[c] for c in keep], *[pa.array(found[target]) for target in outputs]]
+            yield pa.RecordBatch.from_arrays(columns, [*keep, *outputs.values()])
+
+    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in held.schema if f.name in keep]
+    return held.mapInArrow(apply, ", ".join([*fields, *[f"{c} double" for c in outputs.values()]]))
+
+
+def save(spark: SparkSession, model: Ensemble, path: str) -> None:
+    """Write the nodes of all trees as one table, with the bins' edges as raw values."""
+    nodes = [
+        pa.table({
+            "target": [target] * len(tree),
+            "round": [k] * len(tree),
+            "node": np.arange(len(tree)),
+            "feature": [model.features[i] if left >= 0 else None for i, left in zip(tree["feature"], tree["left"])],
+            "up_to": [float(model.edges[i][c]) if left >= 0 and c < len(model.edges[i]) else None for i, c, left in zip(tree["feature"], tree["cut"], tree["left"])],
+            "left": pa.array([int(left) if left >= 0 else None for left in tree["left"]], pa.int32()),
+            "value": tree["value"] + (model.base[target] if k == 0 else 0.0),
+        })
+        for target, trees in model.trees.items()
+        for k, tree in enumerate(trees)
+    ]
+    schema = "target string, round long, node long, feature string, up_to double, left int, value double"
+    spark.createDataFrame(pa.concat_tables(nodes, promote_options="permissive"), schema).write.mode("overwrite").parquet(path)

@@ -40,7 +40,7 @@ def ingest_observation_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the typed history table and return it read back."""
     from nowcast.session import materialize
 
-    return materialize(spark, history(spark, data_dir), output_path(spark, data_dir, "history"))
+    return materialize(spark, history(spark, data_dir), output_path(spark, data_dir, "history", reads=schemas.HISTORY_TABLES))
 
 
 def fill_gust(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +112,7 @@ def training_rows(history_df: DataFrame) -> DataFrame:
 
 
 def training_table_path(spark: SparkSession, data_dir: str) -> str:
-    return output_path(spark, data_dir, "training_table")
+    return output_path(spark, data_dir, "training_table", reads=schemas.HISTORY_TABLES)
 
 
 def build_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,7 +120,7 @@ def build_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     from nowcast.session import materialize, table_exists
 
     table = materialize(spark, training_rows(history(spark, data_dir)), training_table_path(spark, data_dir))
-    csv_path = output_path(spark, data_dir, "training_csv")
+    csv_path = output_path(spark, data_dir, "training_csv", reads=schemas.HISTORY_TABLES)
     if not table_exists(spark, csv_path):
         exchange.write_csv(table, csv_path)
     return table
@@ -140,7 +140,7 @@ def reload_training_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the training table as headed CSV and read it back with the declared schema."""
     from nowcast.session import table_exists
 
-    path = output_path(spark, data_dir, "training_csv_roundtrip")
+    path = output_path(spark, data_dir, "training_csv_roundtrip", reads=schemas.HISTORY_TABLES)
     if not table_exists(spark, path):
         exchange.write_csv(training_table(spark, data_dir), path)
     return exchange.read_csv(spark, path, schemas.TRAINING_SCHEMA)

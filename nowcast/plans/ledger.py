@@ -64,7 +64,7 @@ def apply_actual_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     merged = merge_actuals(distinct_predictions(spark, data_dir), read_table(spark, data_dir, "actual_updates"))
     from nowcast.session import materialize
 
-    return materialize(spark, merged, output_path(spark, data_dir, "prediction_log"))
+    return materialize(spark, merged, output_path(spark, data_dir, "prediction_log", reads=("predictions", "actual_updates")))
 
 
 def merged_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -230,10 +230,8 @@ def weather_id_to_code(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decode_current(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decoded current conditions, one row per fetch id (decoded first, so the
-    de-duplication shuffles a dozen doubles instead of the payload text)."""
-    raw = read_table(spark, data_dir, "current_fetches").select("fetch_id", "city", F.col("fetched_at").alias("time"), "payload")
-    return payloads.decode_current(raw).dropDuplicates(["fetch_id"])
+    """Decoded current conditions, one row per fetch id; flagged payloads are written apart."""
+    return payloads.decoded_apart(spark, data_dir, "current").drop("payload", "flagged")
 
 
 def condition_label_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -274,7 +272,7 @@ def reconcile(predictions: DataFrame, history: DataFrame) -> DataFrame:
 
 def _append_updates(spark: SparkSession, data_dir: str, rows: DataFrame, updated_at) -> str:
     """Append reconciled actuals to the job's actual-updates table (idempotent per id)."""
-    path = output_path(spark, data_dir, "reconciled_updates")
+    path = output_path(spark, data_dir, "reconciled_updates", reads=("predictions", *schemas.HISTORY_TABLES))
     new = rows.where(F.col("observed_at").isNotNull()).select("id", *schemas.LOG_ACTUALS, updated_at.alias("updated_at"))
     from nowcast.session import table_exists
 
@@ -289,7 +287,7 @@ def reconcile_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = reconcile(distinct_predictions(spark, data_dir), _history(spark, data_dir))
     from nowcast.session import materialize
 
-    out = materialize(spark, rows, output_path(spark, data_dir, "reconciled"))
+    out = materialize(spark, rows, output_path(spark, data_dir, "reconciled", reads=("predictions", *schemas.HISTORY_TABLES)))
     _append_updates(spark, data_dir, out, F.col("observed_at"))
     return out
 
@@ -308,7 +306,7 @@ def recover_pending_actuals(spark: SparkSession, data_dir: str, cutoff=None) ->
     from nowcast.session import materialize
 
     token = "latest-update" if cutoff is None else str(cutoff).replace(" ", "T").replace(":", "-")
-    out = materialize(spark, rows, output_path(spark, data_dir, "recovered", token))
+    out = materialize(spark, rows, output_path(spark, data_dir, "recovered", token, reads=("predictions", "actual_updates", *schemas.HISTORY_TABLES)))
     _append_updates(spark, data_dir, out, F.col("observed_at"))
     return out
 

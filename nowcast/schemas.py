@@ -95,6 +95,24 @@ FORECAST_REQUESTS = T.StructType(
     ]
 )
 
+STATIONS = T.StructType(
+    [
+        T.StructField("station_id", T.LongType()),
+        T.StructField("city", T.StringType()),
+        T.StructField("latitude", T.DoubleType()),
+        T.StructField("longitude", T.DoubleType()),
+        T.StructField("elevation", T.DoubleType()),
+    ]
+)
+
+REPORT_MEASURES = ["temp", "rhum", "wspd", "pres"]
+
+STATION_REPORTS = T.StructType(
+    [T.StructField("report_id", T.LongType()), T.StructField("station_id", T.LongType()), T.StructField("time", T.TimestampType())]
+    + [T.StructField(c, T.DoubleType()) for c in REPORT_MEASURES]
+    + [T.StructField("received_at", T.TimestampType())]
+)
+
 TABLES = {
     "observations": OBSERVATIONS,
     "city_files": CITY_FILES,
@@ -107,8 +125,13 @@ TABLES = {
     "hourly_forecasts": FORECASTS,
     "series_blocks": SERIES_BLOCKS,
     "forecast_requests": FORECAST_REQUESTS,
+    "stations": STATIONS,
+    "station_reports": STATION_REPORTS,
 }
 
+# The tables that the station history, and what is trained on it, follows from.
+HISTORY_TABLES = ("observations", "city_files")
+
 # History table written by ingestion: city first, sparse columns dropped.
 HISTORY_COLUMNS = ["city", "source_file", "time"] + MEASURES + CALENDAR
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
@@ -61,13 +62,13 @@ def dataset_token(data_dir: str) -> str:
 RUN_LABEL_CONF = "nowcast.run"
 
 
-def _input_state(spark: SparkSession, data_dir: str) -> str:
-    """A digest of the input files' names, sizes and times; new data gives another one."""
+def _input_state(spark: SparkSession, data_dir: str, tables: Iterable[str]) -> str:
+    """A digest of the tables' file names, sizes and times; new data in one of them gives another one."""
     jvm = spark._jvm
     root = jvm.org.apache.hadoop.fs.Path(data_dir)
     fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
     seen = []
-    for name in sorted(schemas.TABLES):
+    for name in sorted(tables):
         table = jvm.org.apache.hadoop.fs.Path(root, f"{name}.parquet")
         files = fs.listFiles(table, True) if fs.exists(table) else None
         while files is not None and files.hasNext():
@@ -76,12 +77,12 @@ def _input_state(spark: SparkSession, data_dir: str) -> str:
     return hashlib.sha1("\n".join(sorted(seen)).encode("utf-8")).hexdigest()[:10]
 
 
-def output_path(spark: SparkSession, data_dir: str, *parts: str, lasting: bool = False) -> str:
+def output_path(spark: SparkSession, data_dir: str, *parts: str, reads: Iterable[str] = schemas.TABLES, lasting: bool = False) -> str:
     """Where a job over ``data_dir`` keeps a named output, under the checkpoint root.
 
-    An output that follows from its input tables has a folder for each state of the input
-    files, so it is built again after new data lands and older readers keep theirs.  Logs
-    and stream sinks, which grow, are ``lasting``: their folder stays the same.
+    An output that follows from the tables it ``reads`` has a folder for each state of their
+    files, so it is built again after new data lands in them, and older readers keep theirs.
+    Logs and stream sinks, which grow, are ``lasting``: their folder stays the same.
 
     Setting the session option ``nowcast.run`` to a label keeps that run's outputs apart
     (for example a benchmark that must build every table afresh).
@@ -90,7 +91,7 @@ def output_path(spark: SparkSession, data_dir: str, *parts: str, lasting: bool =
     base = [checkpoint_root(spark), "nowcast", OUTPUT_VERSION]
     if run:
         base.append("run-" + "".join(ch if ch.isalnum() or ch in "._-" else "_" for ch in run))
-    state = "lasting" if lasting else f"inputs-{_input_state(spark, data_dir)}"
+    state = "lasting" if lasting else f"inputs-{_input_state(spark, data_dir, reads)}"
     return "/".join([*base, dataset_token(data_dir), state, *parts])
 
 

@@ -7,7 +7,9 @@ a row-count check; a manifest too large for that is shuffle-joined instead.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -51,26 +53,58 @@ def union_frames(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
-def read_observation_csvs(spark, paths_by_header: dict[tuple[str, ...], list[str]] | list[str]) -> DataFrame:
-    """Read headed observation CSV exports with a declared schema.
-
-    ``paths_by_header`` maps a header (column names in file order) to the files that use
-    it, or is a plain list of files with the standard header.  Each group is read in one
-    distributed scan; ``source_file`` is the file path, for tagging with the manifest.
+def file_path() -> Column:
+    """The path of the file that a row comes from, as the file system names it."""
+    # The metadata column encodes the path like a URL, where a plus sign stands for itself.
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    return F.regexp_replace(path, "^file:/+", "/")
+
+
+def files_by_header(spark: SparkSession, folder: str) -> dict[tuple[str, ...], list[str]]:
+    """The CSV files below ``folder`` by their header; reads one line of each file."""
+    jvm = spark._jvm
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    found: dict[tuple[str, ...], list[str]] = {}
+    files = fs.listFiles(root, True)
+    while files.hasNext():
+        path = files.next().getPath()
+        if path.getName().startswith(("_", ".")):
+            continue
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(path), "UTF-8"))
+        header = reader.readLine()
+        reader.close()
+        if header:
+            names = tuple(name.strip().strip('"') for name in header.lstrip("\ufeff").split(","))
+            found.setdefault(names, []).append(path.toString())
+    return found
+
+
+def read_observation_csvs(spark: SparkSession, files: dict[tuple[str, ...], list[str]], source_file: Column | None = None) -> DataFrame:
+    """Observations from headed CSV exports, with declared types and columns matched by name.
+
+    ``files`` maps a header (column names in file order) to the files that have it; each
+    header is read in one distributed scan.  A column that a file lacks is NULL, and columns
+    that observations do not have are left out.  ``source_file`` tells the manifest's name of
+    a row's file, by default its path.
     """
     fields = {f.name: f for f in CSV_SCHEMA.fields}
-    groups = paths_by_header if isinstance(paths_by_header, dict) else {tuple(fields): list(paths_by_header)}
-    frames = []
-    for header, paths in groups.items():
+    frames = [spark.createDataFrame([], schemas.OBSERVATIONS)]
+    for header, paths in files.items():
         schema = T.StructType([fields.get(c, T.StructField(c, T.StringType())) for c in header])
-        df = (
+        frames.append(
             spark.read.schema(schema)
             .option("header", True)
             .option("mode", "FAILFAST")
-            .option("timestampFormat", "yyyy-MM-dd HH:mm:ss")
-            .csv(list(paths))
-            .withColumn("source_file", F.regexp_replace("_metadata.file_path", "^file:/+", "/"))
+            .option("timestampFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
+            .csv([re.sub(r"([\[\]{}*?\\])", r"\\\1", path) for path in paths])
+            .select(*[c for c in header if c in fields], (file_path() if source_file is None else source_file).alias("source_file"))
         )
-        frames.append(df)
-    out = union_frames(frames)
-    return out.select(*[F.col(f.name) if f.name in out.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.OBSERVATIONS.fields])
+    return union_frames(frames).select(*schemas.OBSERVATIONS.names)
+
+
+def load_exports(spark: SparkSession, folder: str, city_files: DataFrame, sink: str, source_file: Column | None = None) -> DataFrame:
+    """Write the typed, city-tagged history of all CSV exports below ``folder`` to ``sink`` and return it read back."""
+    history = ingest_history(read_observation_csvs(spark, files_by_header(spark, folder), source_file), city_files)
+    history.write.mode("overwrite").parquet(sink)
+    return spark.read.schema(history.schema).parquet(sink)

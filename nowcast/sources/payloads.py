@@ -13,11 +13,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from nowcast.functions.weather import dew_point, weather_id_to_code
+from nowcast.session import output_path, table_exists
+from nowcast.sources.tables import read_table
 
 CURRENT_SCHEMA = T.StructType(
     [
@@ -82,24 +84,22 @@ def split_flagged(df: DataFrame, error_col: str = "error") -> tuple[DataFrame, D
     return df.where(F.col(error_col).isNull()), df.where(F.col(error_col).isNotNull())
 
 
-def decode_current(df: DataFrame, payload: str = "payload", wind_factor: float = 1.0) -> DataFrame:
+def decode_current(df: DataFrame, payload: str = "payload", wind_factor: float = 1.0, flagged_as: str | None = None) -> DataFrame:
     """Current-conditions payload to the nine model inputs plus ``error``.
 
     ``main.*`` and the first weather id are required; wind and rain default to 0.
     ``wind_factor`` converts wind units (1.0 passes them through).  Input columns
-    other than the payload are kept.
+    other than the payload are kept; with ``flagged_as``, a flagged payload is kept under that name.
     """
-    j = F.from_json(F.col(payload), CURRENT_SCHEMA)
-    main, wind = j["main"], j["wind"]
-    first_id = F.get(j["weather"], 0)["id"]
+    m, w = F.col("_j.main"), F.col("_j.wind")
     error = (
-        F.when(~is_json_object(F.col(payload)), F.lit("bad_json"))
-        .when(main["temp"].isNull() | main["humidity"].isNull() | main["pressure"].isNull(), F.lit("missing_main"))
-        .when(first_id.isNull(), F.lit("missing_weather"))
+        F.when(F.col("_j").isNull(), F.lit("bad_json"))
+        .when(m["temp"].isNull() | m["humidity"].isNull() | m["pressure"].isNull(), F.lit("missing_main"))
+        .when(F.get(F.col("_j.weather"), 0)["id"].isNull(), F.lit("missing_weather"))
     )
-    staged = df.withColumn("_j", j).withColumn("error", error)
+    parsed = F.when(is_json_object(F.col(payload)), F.from_json(F.col(payload), CURRENT_SCHEMA))
+    staged = df.withColumn("_j", parsed).withColumn("error", error)
     ok = F.col("error").isNull()
-    m, w = F.col("_j.main"), F.col("_j.wind")
     temp, rhum = m["temp"], m["humidity"]
     values = {
         "temp": temp,
@@ -113,7 +113,31 @@ def decode_current(df: DataFrame, payload: str = "payload", wind_factor: float =
         "coco": weather_id_to_code(F.get(F.col("_j.weather"), 0)["id"]).cast("double"),
     }
     keep = [c for c in df.columns if c != payload]
-    return staged.select(*keep, *[F.when(ok, v).cast("double").alias(k) for k, v in values.items()], "error")
+    flagged = [F.when(~ok, F.col(payload)).alias(flagged_as)] if flagged_as else []
+    return staged.select(*keep, *[F.when(ok, v).cast("double").alias(k) for k, v in values.items()], "error", *flagged)
+
+
+def decoded_apart(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
+    """One table's distinct payloads, decoded once and written in two parts.
+
+    ``source`` is ``current``, ``daily`` or ``hourly``.  Decoded rows and flagged payloads are in
+    folders of their own; the result holds both, told apart by ``flagged``.  Flagged rows
+    have the ``payload`` to the last character, so that it can be decoded again after a fix.
+    """
+    table = "current_fetches" if source == "current" else f"{source}_forecasts"
+    landed = read_table(spark, data_dir, table)
+    if source == "current":
+        # Decoded first, so that removing redeliveries moves a dozen numbers instead of the payload.
+        rows = decode_current(landed.select("fetch_id", "city", F.col("fetched_at").alias("time"), "payload"), flagged_as="payload")
+        rows = rows.dropDuplicates(["fetch_id"])
+    else:
+        decode, keep = (decode_daily, ["latitude", "longitude"]) if source == "daily" else (decode_hourly, [])
+        rows = decode(landed.dropDuplicates(["fetch_id"]), keep=["fetch_id", *keep, "fetched_at"], flagged_as="payload")
+    rows = rows.withColumn("flagged", F.col("error").isNotNull())
+    path = output_path(spark, data_dir, "decoded", source, reads=(table,))
+    if not table_exists(spark, path):
+        rows.write.partitionBy("flagged").mode("overwrite").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def first_weather_id(payload: Column) -> Column:
@@ -128,6 +152,7 @@ def _decode_arrays(
     variables: Sequence[str],
     keep: Sequence[str],
     payload: str = "payload",
+    flagged_as: str | None = None,
 ) -> DataFrame:
     """Shared decoder for forecast views: one row per element of ``view.time``."""
     schema = T.StructType(
@@ -142,14 +167,16 @@ def _decode_arrays(
         ]
     )
     obj = F.from_json(F.col(payload), schema)[view]
-    staged = df.select(*keep, F.when(is_json_object(F.col(payload)), obj).alias("_v"))
+    staged = df.select(*keep, F.when(is_json_object(F.col(payload)), obj).alias("_v"), F.col(payload).alias("_raw"))
     arrays = ["time", *variables]
     n = F.size(F.col("_v.time"))
     ragged = F.col("_v.time").isNull()
     for v in variables:
         ragged = ragged | F.col(f"_v.{v}").isNull() | (F.size(F.col(f"_v.{v}")) != n)
     error = F.when(F.col("_v").isNull(), F.lit("bad_json")).when(ragged, F.lit("ragged"))
-    staged = staged.withColumn("error", error).select(*keep, "error", *[F.col(f"_v.{a}").alias(a) for a in arrays])
+    flagged = [F.when(F.col("error").isNotNull(), F.col("_raw")).alias(flagged_as)] if flagged_as else []
+    keep = [*keep, *([flagged_as] if flagged_as else [])]
+    staged = staged.withColumn("error", error).select(*keep[: len(keep) - len(flagged)], *flagged, "error", *[F.col(f"_v.{a}").alias(a) for a in arrays])
     zipped = F.arrays_zip(*[F.col(a) for a in arrays])
     elem_type = staged.select(zipped.alias("z")).schema["z"].dataType
     rows = F.when(F.col("error").isNull(), zipped).otherwise(F.array(F.lit(None).cast(elem_type.elementType)))
@@ -158,17 +185,19 @@ def _decode_arrays(
     )
 
 
-def decode_daily(df: DataFrame, keep: Sequence[str] = ("fetch_id", "latitude", "longitude")) -> DataFrame:
+def decode_daily(df: DataFrame, keep: Sequence[str] = ("fetch_id", "latitude", "longitude"), flagged_as: str | None = None) -> DataFrame:
     """Daily forecast payload to one row per day (``date``), or one flagged row."""
-    out = _decode_arrays(df, "daily", DAILY_VARIABLES, list(keep))
-    return out.select(*keep, F.try_to_date(F.col("time"), "yyyy-MM-dd").alias("date"), *DAILY_VARIABLES, "error")
+    out = _decode_arrays(df, "daily", DAILY_VARIABLES, list(keep), flagged_as=flagged_as)
+    flagged = [flagged_as] if flagged_as else []
+    return out.select(*keep, F.try_to_date(F.col("time"), "yyyy-MM-dd").alias("date"), *DAILY_VARIABLES, "error", *flagged)
 
 
-def decode_hourly(df: DataFrame, keep: Sequence[str] = ("fetch_id",)) -> DataFrame:
+def decode_hourly(df: DataFrame, keep: Sequence[str] = ("fetch_id",), flagged_as: str | None = None) -> DataFrame:
     """Hourly forecast payload to one row per local hour (``datetime``, ``date``), or one flagged row."""
-    out = _decode_arrays(df, "hourly", HOURLY_VARIABLES, list(keep))
+    out = _decode_arrays(df, "hourly", HOURLY_VARIABLES, list(keep), flagged_as=flagged_as)
+    flagged = [flagged_as] if flagged_as else []
     local = F.try_to_timestamp(F.col("time"), F.lit("yyyy-MM-dd'T'HH:mm")).cast("timestamp_ntz")
-    return out.select(*keep, local.alias("datetime"), F.to_date(local).alias("date"), *HOURLY_VARIABLES, "error")
+    return out.select(*keep, local.alias("datetime"), F.to_date(local).alias("date"), *HOURLY_VARIABLES, "error", *flagged)
 
 
 def expand_series(df: DataFrame) -> DataFrame:

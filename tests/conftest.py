@@ -5,12 +5,15 @@ from __future__ import annotations
 import os
 import sys
 import tempfile
+import uuid
 
 import pytest
 from pyspark.sql import SparkSession
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
+from nowcast.session import RUN_LABEL_CONF  # imported from this copy of the library
+
 
 def data_dir(scale: str = "sf0.001") -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
@@ -31,6 +34,8 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     if session.sparkContext.getConf().get("spark.checkpoint.dir", None) is None:
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="nowcast-tests-"))
+    # Outputs of an earlier session may come from older code.
+    session.conf.set(RUN_LABEL_CONF, f"tests-{uuid.uuid4().hex}")
     yield session
     session.stop()
 

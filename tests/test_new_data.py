@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from nowcast.operators import linear
 from nowcast.operators.asof import asof_backward
-from nowcast.plans import history, ledger, profiling, scoring
+from nowcast.plans import history, ledger, profiling, scoring, training
 from nowcast.session import output_path, table_exists
 from nowcast.sources import exchange
 
@@ -101,3 +101,15 @@ def test_complete_log_and_weekly_drift_agree_with_accuracy(spark, sf_small):
     assert sources["recorded"] > 0 and set(sources) <= {"recorded", "recovered", "pending"}
     weekly = {r.target: r.n for r in ledger.model_drift_by_week(spark, sf_small).groupBy("target").agg(F.sum("n").alias("n")).collect()}
     assert weekly == {r.target: r.n for r in ledger.prediction_accuracy(spark, sf_small).collect()}
+
+
+def test_outputs_follow_only_the_tables_they_read(spark, landing, sf_small):
+    """New updates leave the history and models where they are; a new observation file does not."""
+    def places():
+        return history.training_table_path(spark, str(landing)), training.model_dir(spark, str(landing))
+
+    before = places()
+    shutil.copy(f"{sf_small}/actual_updates.parquet", landing / "actual_updates.parquet" / "b.parquet")
+    assert places() == before
+    shutil.copy(f"{sf_small}/observations.parquet", landing / "observations.parquet" / "b.parquet")
+    assert not set(places()) & set(before)

@@ -7,7 +7,9 @@ import json
 
 from pyspark.sql import functions as F
 
+from nowcast.plans import forecasts, ledger
 from nowcast.sources import payloads
+from nowcast.sources.tables import read_table
 
 T = dt.datetime(2024, 5, 1, 12, 0)
 
@@ -84,3 +86,19 @@ def test_forecast_location_not_object(spark):
     out = df.select(payloads.forecast_location(F.col("payload")).alias("l")).collect()
     assert out[0].l.latitude == 1.5 and out[0].l.utc_offset_seconds == -7200 and out[0].l.timezone == "Etc/GMT+2"
     assert out[1].l is None
+
+
+def test_quarantine_keeps_payloads_that_fail_again(spark, sf_small):
+    kept = forecasts.quarantine_payloads(spark, sf_small)
+    found = {(r.source, r.fetch_id): r for r in kept.collect()}
+    assert len(found) == kept.count() > 0
+    tables = {"current": "current_fetches", "daily": "daily_forecasts", "hourly": "hourly_forecasts"}
+    for source, table in tables.items():
+        landed = {r.fetch_id: r for r in read_table(spark, sf_small, table).collect()}
+        decode = {"current": payloads.decode_current, "daily": payloads.decode_daily, "hourly": payloads.decode_hourly}[source]
+        again = {r.fetch_id: r.error for r in decode(read_table(spark, sf_small, table)).collect() if r.error}
+        own = {i: r for (s, i), r in found.items() if s == source}
+        assert {i: r.error for i, r in own.items()} == again
+        assert all((r.payload, r.fetched_at) == (landed[i].payload, landed[i].fetched_at) for i, r in own.items())
+    usable = {r.fetch_id for r in ledger.decode_current(spark, sf_small).where("error IS NULL").collect()}
+    assert not usable & {i for s, i in found if s == "current"}
