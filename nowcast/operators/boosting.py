@@ -25,9 +25,12 @@ from pyspark.sql import functions as F
 ROUNDS = 200
 LEARNING_RATE = 0.05
 BINS = 64
+#: A split must lower the squared error by so many times the leaf's variance; the best of several hundred splits of
+#: pure noise lowers it by about 13 times.
+CHANCE = 15.0
 #: Rows in a block; one task sums one block or more.
 BLOCK_ROWS = 50_000
-#: Open leaves of a level, over all targets; each takes 9 KB on the Spark driver with nine features.
+#: Open leaves of a level, over all targets; each takes 14 KB on the Spark driver with nine features.
 OPEN_LEAVES = 40_000
 
 NODE = np.dtype([("feature", "u1"), ("cut", "u1"), ("left", "<i4"), ("value", "<f8")])
@@ -90,13 +93,13 @@ _SEEN: dict[str, dict[str, list]] = {}
 
 
 def _level_sums(fit: str, base: np.ndarray, finished: list, trees: list[np.ndarray], wanted: list[np.ndarray], size: int):
-    """Sums of residuals and row counts of the ``wanted`` nodes of each target's tree, by feature and bin."""
+    """Of the ``wanted`` nodes of each target's tree, by feature and bin: sums of residuals, of rows and of squared residuals."""
 
     def add_up(blocks: Iterator[tuple[str, bytes, bytes]]) -> Iterator[np.ndarray]:
         if fit not in _SEEN:
             _SEEN.clear()
         seen = _SEEN.setdefault(fit, {})
-        total = np.zeros((sum(map(len, wanted)), size, BINS, 2))
+        total = np.zeros((sum(map(len, wanted)), size, BINS, 3))
         for block, packed, packed_labels in blocks:
             bins, labels = np.frombuffer(packed, np.uint8).reshape(-1, size), np.frombuffer(packed_labels).reshape(-1, len(base))
             done, predicted, nodes = seen.get(block) or (0, np.tile(base, (len(bins), 1)), None)
@@ -117,6 +120,7 @@ def _level_sums(fit: str, base: np.ndarray, finished: list, trees: list[np.ndarr
                 residual = np.repeat(labels[rows, k] - predicted[rows, k], size)
                 total[..., 0] += np.bincount(cell, residual, minlength=total[..., 0].size).reshape(total.shape[:3])
                 total[..., 1] += np.bincount(cell, minlength=total[..., 1].size).reshape(total.shape[:3])
+                total[..., 2] += np.bincount(cell, residual**2, minlength=total[..., 2].size).reshape(total.shape[:3])
             seen[block] = [len(finished), predicted, nodes]
         yield total
 
@@ -124,7 +128,7 @@ def _level_sums(fit: str, base: np.ndarray, finished: list, trees: list[np.ndarr
 
 
 def best_splits(sums: np.ndarray, least: int) -> tuple[np.ndarray, ...]:
-    """For each node: whether a split lowers the squared error, its feature and bin, and the sums to its left."""
+    """For each node: whether to split it, the best split's feature and bin, and the sums to its left."""
     left = np.cumsum(sums, axis=2)
     whole = left[:, :1, -1:, :]
     right = whole - left
@@ -134,7 +138,9 @@ def best_splits(sums: np.ndarray, least: int) -> tuple[np.ndarray, ...]:
     best = gain.reshape(len(gain), -1).argmax(axis=1)
     feature, cut = np.unravel_index(best, gain.shape[1:])
     each = np.arange(len(gain))
-    return gain[each, feature, cut] > 1e-9, feature, cut, left[each, feature, cut]
+    total, n, squares = whole[:, 0, 0].T
+    variance = squares / np.maximum(n, 1) - (total / np.maximum(n, 1)) ** 2
+    return gain[each, feature, cut] > np.maximum(1e-9, CHANCE * variance), feature, cut, left[each, feature, cut]
 
 
 def grow(sums_of: Callable, finish: Callable, targets: int, rounds: int, max_depth: int | None, least: int) -> list[list[np.ndarray]]:
@@ -144,7 +150,7 @@ def grow(sums_of: Callable, finish: Callable, targets: int, rounds: int, max_dep
         trees = [np.array([(0, 0, -1, 0.0)], dtype=NODE) for _ in range(targets)]
         owner, node = np.arange(targets), np.zeros(targets, dtype=np.int64)
         sums, depth = sums_of(trees, [np.zeros(1, dtype=np.int64)] * targets), 0
-        for tree, (total, n) in zip(trees, sums[:, 0].sum(axis=1)):
+        for tree, (total, n, _) in zip(trees, sums[:, 0].sum(axis=1)):
             tree["value"][0] = LEARNING_RATE * total / max(n, 1)
         while len(node) <= OPEN_LEAVES and depth != max_depth:
             split, feature, cut, left = best_splits(sums, least)

@@ -60,7 +60,11 @@ def merge_actuals(predictions: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def apply_actual_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the merged log as a table and return it read back."""
+    """Write the merged log as a table and return it read back.
+
+    Actuals that streams have recorded can be merged with ``merge_actuals`` in the same way;
+    see ``nowcast.streaming.jobs.streamed_updates``.
+    """
     merged = merge_actuals(distinct_predictions(spark, data_dir), read_table(spark, data_dir, "actual_updates"))
     from nowcast.session import materialize
 

@@ -21,7 +21,7 @@ _FALLBACK_CHECKPOINT_SUBDIR = "_checkpoints"
 
 # Version of the written tables' layout and semantics; outputs of another version are
 # never reused (a derived table or model is rebuilt instead of read stale).
-OUTPUT_VERSION = "v4"
+OUTPUT_VERSION = "v5"
 
 
 def use_utc(spark: SparkSession) -> None:
