@@ -2,8 +2,7 @@
 
 Every profile is one grouped aggregation with partial (map-side) aggregation, so a
 city with most of the rows costs one pre-aggregated row per task, not one hot task.
-Correlations use ``regr_sxx/regr_syy/regr_sxy``, which skip incomplete pairs and are
-computed with numerically stable running moments.
+Correlations come from sums over pairs of columns (``nowcast.operators.pair_sums``).
 """
 
 from __future__ import annotations
@@ -13,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nowcast.operators.ordering import join_summary
+from nowcast.operators.pair_sums import pair_sums
 
 GLITCH_LOW = -90.0
 GLITCH_HIGH = 60.0
@@ -69,79 +68,23 @@ def mean_by(df: DataFrame, column: str, by: Sequence[str], out: str) -> DataFram
     return df.groupBy(*by).agg(F.count(c).alias("n"), F.avg(c).alias(out))
 
 
-PAIRS_PER_CHUNK = 16
+def pairwise_correlation(df: DataFrame, columns: Sequence[str], by: str) -> DataFrame:
+    """Pearson r for every ordered pair (diagonal included) over pairwise-complete rows of each group.
 
-
-def pairwise_correlation(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """Pearson r for every ordered pair (diagonal included) over pairwise-complete rows.
-
-    Per-group means first; then every row is expanded, inside the scan, into chunks of
-    ``PAIRS_PER_CHUNK`` column pairs, and the sums of the mean-shifted values over rows
-    where both are present are aggregated per (group, chunk) with partial aggregation.
-    Small fixed-size aggregations keep the generated code compact however many columns
-    there are.  NULL when fewer than two rows or a column is constant over them;
-    clamped to [-1, 1] against rounding.
+    NULL when fewer than two rows or a column is constant over them; clamped to [-1, 1] against rounding.
     """
-    columns = list(columns)
-    by = list(by)
-    data = df.select(*by, *[F.col(c).cast("double").alias(c) for c in columns])
-    means = data.groupBy(*by).agg(*[F.avg(c).alias(f"_m{i}") for i, c in enumerate(columns)])
-    shifted = join_summary(data, means, on=by, how="inner").select(
-        *by, *[(F.col(c) - F.coalesce(F.col(f"_m{i}"), F.lit(0.0))).alias(f"_d{i}") for i, c in enumerate(columns)]
-    )
-    pairs = [(i, j) for i in range(len(columns)) for j in range(i, len(columns))]
-    chunks = [pairs[k : k + PAIRS_PER_CHUNK] for k in range(0, len(pairs), PAIRS_PER_CHUNK)]
-    null = F.lit(None).cast("double")
-    chunk_rows = []
-    for c, chunk in enumerate(chunks):
-        slots = []
-        for s in range(PAIRS_PER_CHUNK):
-            if s < len(chunk):
-                i, j = chunk[s]
-                x, y = F.col(f"_d{i}"), F.col(f"_d{j}")
-                both = x.isNotNull() & y.isNotNull()
-                slots += [F.when(both, x).alias(f"x{s}"), F.when(both, y).alias(f"y{s}")]
-            else:
-                slots += [null.alias(f"x{s}"), null.alias(f"y{s}")]
-        chunk_rows.append(F.struct(F.lit(c).alias("chunk"), *slots))
-    long_rows = shifted.select(*by, F.explode(F.array(*chunk_rows)).alias("_c")).select(*by, "_c.*")
-    aggs = []
-    for s in range(PAIRS_PER_CHUNK):
-        x, y = F.col(f"x{s}"), F.col(f"y{s}")
-        aggs += [
-            F.count(x).alias(f"n{s}"),
-            F.sum(x).alias(f"sx{s}"),
-            F.sum(y).alias(f"sy{s}"),
-            F.sum(x * x).alias(f"sxx{s}"),
-            F.sum(y * y).alias(f"syy{s}"),
-            F.sum(x * y).alias(f"sxy{s}"),
-        ]
-    g = long_rows.groupBy(*by, "chunk").agg(*aggs)
-    # Back to one row per pair slot, then label the slot with its column pair.
-    slot_rows = [
-        F.struct(
-            F.lit(s).alias("slot"),
-            *[F.col(f"{m}{s}").alias(m) for m in ("n", "sx", "sy", "sxx", "syy", "sxy")],
-        )
-        for s in range(PAIRS_PER_CHUNK)
-    ]
-    per_slot = g.select(*by, "chunk", F.explode(F.array(*slot_rows)).alias("_s")).select(*by, "chunk", "_s.*")
-    pair_index = F.col("chunk") * PAIRS_PER_CHUNK + F.col("slot")
-    lo = F.element_at(F.array(*[F.lit(columns[i]) for i, _ in pairs]), pair_index + 1)
-    hi = F.element_at(F.array(*[F.lit(columns[j]) for _, j in pairs]), pair_index + 1)
-    per_pair = per_slot.where(pair_index < len(pairs)).withColumns({"_lo": lo, "_hi": hi})
-    n = F.col("n")
+    sums, _ = pair_sums(df, by, columns)
+    n = F.nullif(F.col("n"), F.lit(0.0))
     vx = F.col("sxx") - F.col("sx") * F.col("sx") / n
     vy = F.col("syy") - F.col("sy") * F.col("sy") / n
     cxy = F.col("sxy") - F.col("sx") * F.col("sy") / n
     defined = (n >= 2) & (vx > F.lit(1e-12) * F.col("sxx")) & (vy > F.lit(1e-12) * F.col("syy"))
     r = F.when(defined, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), cxy / F.sqrt(vx * vy))))
-    both_orders = F.array(
-        F.struct(F.col("_lo").alias("a"), F.col("_hi").alias("b")),
-        F.struct(F.col("_hi").alias("a"), F.col("_lo").alias("b")),
-    )
-    out = per_pair.select(*by, n.alias("n"), r.alias("r"), F.explode(F.array_distinct(both_orders)).alias("_ab"))
-    return out.select(*by, "_ab.a", "_ab.b", "n", "r")
+    names = F.array(*[F.lit(c) for c in columns])
+    x, y = F.get(names, F.col("i")), F.get(names, F.col("j"))
+    both_orders = F.array(F.struct(x.alias("a"), y.alias("b")), F.struct(y.alias("a"), x.alias("b")))
+    out = sums.select(by, F.col("n").cast("long").alias("n"), r.alias("r"), F.explode(F.array_distinct(both_orders)).alias("_ab"))
+    return out.select(by, "_ab.a", "_ab.b", "n", "r")
 
 
 def data_quality(df: DataFrame, key: str = "city", time_col: str = "time", temp_col: str = "temp") -> DataFrame:

@@ -36,7 +36,7 @@ def diurnal_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def correlation_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = _raw(spark, data_dir).withColumn("time", F.unix_seconds(F.col("time")).cast("double"))
-    return profile.pairwise_correlation(raw, PROFILE_COLUMNS, ["city"])
+    return profile.pairwise_correlation(raw, PROFILE_COLUMNS, "city")
 
 
 def month_coverage(history: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from nowcast import schemas
 from nowcast.operators import cleaning, labels, linear, metrics, profile
 from nowcast.operators.asof import asof_backward
 from nowcast.operators.ordering import month_bucket, next_row_values, position_within
+from nowcast.operators.pair_sums import pair_sums
 from nowcast.operators.splits import chronological_split, ordered_split, random_split
 
 T0 = dt.datetime(2024, 3, 1, 0, 0)
@@ -180,8 +181,36 @@ def test_accuracy_example(spark):
 
 def test_correlation_pairwise_complete(spark):
     df = spark.createDataFrame([("c", 1.0, 1.0, 5.0), ("c", 2.0, None, 5.0), ("c", 3.0, 2.0, 5.0), ("c", 4.0, 7.0, 5.0)], "city string, x double, y double, k double")
-    out = {(r.a, r.b): (r.n, r.r) for r in profile.pairwise_correlation(df, ["x", "y", "k"], ["city"]).collect()}
+    out = {(r.a, r.b): (r.n, r.r) for r in profile.pairwise_correlation(df, ["x", "y", "k"], "city").collect()}
     assert out[("x", "y")][0] == 3 and out[("x", "y")][1] == pytest.approx(0.848555, abs=1e-6)
     assert out[("y", "x")] == out[("x", "y")]
     assert out[("x", "k")][1] is None and out[("k", "k")][1] is None
     assert out[("x", "x")][1] == pytest.approx(1.0)
+
+
+@pytest.mark.parametrize("held_keys", [0, 2_000])
+def test_pair_sums_equal_brute_force(spark, held_keys):
+    """Rows with gaps, a key without a value, a missing key, and values far from zero."""
+    draw = random.Random(5)
+    gap = lambda v: draw.choice([v, v, v, None, float("nan")])
+    rows = [(draw.choice(["a", "a", "b", None]), gap(1e6 + draw.random()), gap(draw.gauss(0, 3)), gap(float(draw.randint(0, 2)))) for _ in range(400)]
+    rows.append(("empty", None, None, None))
+    columns = ["x", "y", "z"]
+    df = spark.createDataFrame(rows, "k string, x double, y double, z double").repartition(3)
+    sums, offset = pair_sums(df, "k", columns, held_keys)
+    found = {(r.k, r.i, r.j): r for r in sums.collect()}
+    assert len(found) == 4 * 6
+    for (key, i, j), r in found.items():
+        values = np.array([row[1:] for row in rows if row[0] == key], dtype=float) - offset
+        both = values[~np.isnan(values[:, i]) & ~np.isnan(values[:, j])]
+        x, y = both[:, i], both[:, j]
+        expected = len(x), x.sum(), y.sum(), x @ x, y @ y, x @ y
+        assert (r.n, r.sx, r.sy, r.sxx, r.syy, r.sxy) == pytest.approx(expected, abs=1e-6)
+        own = values[:, i][~np.isnan(values[:, i])]
+        assert (r.low, r.high) == ((own.min(), own.max()) if len(own) else (np.inf, -np.inf))
+
+
+def test_pair_sums_of_no_rows(spark):
+    df = spark.createDataFrame([], "k string, x double")
+    assert pair_sums(df, "k", ["x"])[0].collect() == []
+    assert profile.pairwise_correlation(df, ["x"], "k").collect() == []
