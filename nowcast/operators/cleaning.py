@@ -1,7 +1,7 @@
 """Cleaning of the tagged hourly history, in the order the models were built on:
 fill gusts, impute medians, drop exact repeats, cut temperature outliers.
 
-Statistics are exact (``median``/``percentile`` interpolate linearly at p(n-1)) and pooled
+Statistics are exact (quantiles interpolate linearly at p(n-1)) and pooled
 over all cities unless ``by`` is given.  Each single-row statistic is computed by one
 aggregation job and enters the row stream as literals: the chain never re-embeds its
 upstream plan (as nested scalar subqueries would, once per statistic and per level),
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nowcast import schemas
+from nowcast.operators.selection import exact_quantiles
 
 IQR_FENCE = 1.5
 
@@ -32,7 +33,8 @@ def fill_gust(df: DataFrame, column: str = "wpgt") -> DataFrame:
 
 def column_medians(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row with the exact median of each column (NULL for a column with no values)."""
-    return df.agg(*[F.median(F.col(c).cast("double")).alias(c) for c in columns])
+    medians = exact_quantiles(df, columns, [0.5])
+    return medians.agg(*[F.max(F.when(F.col("column") == c, F.col("quantiles")[0])).alias(c) for c in columns])
 
 
 def approx_column_medians(df: DataFrame, columns: Sequence[str], accuracy: int = 10_000) -> DataFrame:
@@ -62,9 +64,11 @@ def deduplicate(df: DataFrame) -> DataFrame:
 def iqr_bounds(df: DataFrame, column: str = "temp", by: Sequence[str] = ()) -> DataFrame:
     """Exact Q1 and Q3 (linear interpolation), IQR and the 1.5-IQR fences, optionally per group."""
     by = list(by)
-    q = F.percentile(F.col(column), F.array(F.lit(0.25), F.lit(0.75)))
-    aggs = [F.count(F.lit(1)).alias("n")] if by else []
-    base = (df.groupBy(*by) if by else df).agg(*aggs, q.alias("_q"))
+    if by:
+        q = F.percentile(F.col(column), F.array(F.lit(0.25), F.lit(0.75)))
+        base = df.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
+    else:
+        base = exact_quantiles(df, [column], [0.25, 0.75]).agg(F.max("quantiles").alias("_q"))
     out = base.select(
         *by,
         *(["n"] if by else []),

@@ -71,14 +71,19 @@ def position_within(
     bucket: Column,
     out: str = "position",
     count_out: str | None = None,
+    first_by: Sequence[str] = (),
 ) -> DataFrame:
     """1-based row number within each key, in ``order`` (ascending), computed per bucket.
 
     ``bucket`` must be non-decreasing along ``order`` (for example a truncation of the
     first order column).  With no keys the position is global.  ``count_out`` adds the
     key's total row count.
+
+    ``first_by`` names columns that come first in the order, before ``order``.  Buckets are then
+    added up for each of their values, and these totals in a second step, so that no window
+    puts all buckets in order.  ``count_out`` then counts within those values too.
     """
-    keys = list(keys)
+    outer, keys = list(keys), [*keys, *first_by]
     b = _bucket(df, bucket)
     counts = b.groupBy(*keys, "_bkt").agg(F.count(F.lit(1)).alias("_bn"))
     w_off = Window.partitionBy(*keys).orderBy("_bkt") if keys else Window.orderBy("_bkt")
@@ -88,6 +93,11 @@ def position_within(
         (F.sum("_bn").over(w_off.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("_bn")).alias("_off"),
         *([F.sum("_bn").over(w_off.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias(count_out)] if count_out else []),
     )
+    if first_by:
+        totals = counts.groupBy(*keys).agg(F.sum("_bn").alias("_total"))
+        earlier = Window.partitionBy(*outer).orderBy(*first_by).rowsBetween(Window.unboundedPreceding, -1)
+        starts = totals.select(*keys, F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_start"))
+        offsets = offsets.join(starts, on=keys).withColumn("_off", F.col("_off") + F.col("_start")).drop("_start")
     w_in = Window.partitionBy(*keys, "_bkt").orderBy(*_sort_cols(order))
     ranked = b.withColumn("_rn", F.row_number().over(w_in))
     joined = join_summary(ranked, offsets, on=[*keys, "_bkt"], how="inner")

@@ -14,6 +14,7 @@ from nowcast.operators import cleaning, labels, linear, metrics, profile
 from nowcast.operators.asof import asof_backward
 from nowcast.operators.ordering import month_bucket, next_row_values, position_within
 from nowcast.operators.pair_sums import pair_sums
+from nowcast.operators.selection import exact_quantiles
 from nowcast.operators.splits import chronological_split, ordered_split, random_split
 
 T0 = dt.datetime(2024, 3, 1, 0, 0)
@@ -214,3 +215,26 @@ def test_pair_sums_of_no_rows(spark):
     df = spark.createDataFrame([], "k string, x double")
     assert pair_sums(df, "k", ["x"])[0].collect() == []
     assert profile.pairwise_correlation(df, ["x"], "k").collect() == []
+
+
+def test_exact_quantiles_equal_sorting_all_values(spark):
+    """Ties, gaps, both signs, tiny and huge values, one value, and a column without any."""
+    draw = random.Random(8)
+    columns = {
+        "close": [1013.0 + draw.randint(0, 40) / 1000 for _ in range(501)],
+        "signs": [draw.choice([-1, 1]) * 10 ** draw.uniform(-12, 12) for _ in range(501)],
+        "ties": [draw.choice([0.0, -0.5, 2.0, None]) for _ in range(501)],
+        "one": [None] * 500 + [7.5],
+        "none": [None] * 501,
+    }
+    df = spark.createDataFrame(list(zip(*columns.values())), ", ".join(f"{c} double" for c in columns)).repartition(3)
+    shares = [0.0, 0.1, 0.25, 0.5, 0.75, 1.0]
+    found = {r["column"]: r for r in exact_quantiles(df, list(columns), shares).collect()}
+    assert found.keys() == columns.keys() - {"none"}
+    for name, row in found.items():
+        values = [v for v in columns[name] if v is not None]
+        assert row.n == len(values)
+        assert row.quantiles == pytest.approx(np.quantile(values, shares).tolist(), rel=1e-12)
+    medians = cleaning.column_medians(df, ["ties", "none"]).first()
+    assert medians["none"] is None and medians.ties == np.median([v for v in columns["ties"] if v is not None])
+    assert cleaning.iqr_bounds(df, "none").first().q1 is None
