@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from nowcast import schemas
 from nowcast.plans import ledger, scoring
 from nowcast.session import output_path
 
@@ -18,7 +19,7 @@ def test_score_rerun_appends_nothing(spark, sf_small):
 
 def test_recover_pending_is_idempotent(spark, sf_small):
     ledger.recover_pending_actuals(spark, sf_small).collect()
-    path = output_path(spark, sf_small, "reconciled_updates")
+    path = output_path(spark, sf_small, "reconciled_updates", reads=("predictions", *schemas.HISTORY_TABLES))
     n1 = spark.read.parquet(path).count()
     out = ledger.recover_pending_actuals(spark, sf_small)
     n2 = spark.read.parquet(path).count()
