@@ -34,7 +34,7 @@ from tokenizers import Tokenizer
 
 from nowcast.llm.corpus import read_corpus, stored, whole_text
 from nowcast.llm.text_features import runs
-from nowcast.llm.token_store import read_tokenizer
+from nowcast.llm.token_store import byte_level, read_tokenizer
 
 PIECES_FILE = "piece_bpe_32k.model"
 #: Words that a Python worker remembers before it starts afresh (about 130 MB).
@@ -49,13 +49,6 @@ def read_pieces(folder: str | None = None) -> bytes:
         return f.read()
 
 
-def _byte_level() -> dict[str, int]:
-    """The character that stands for each byte in a byte-level vocabulary: itself if printable, else one from 256 on."""
-    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
-    others = [b for b in range(256) if b not in printable]
-    return {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(others)}
-
-
 def _spread(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The whole numbers of each range, one range after the other."""
     before = np.cumsum(counts) - counts
@@ -81,7 +74,7 @@ class Aligner:
         self.one = Tokenizer.from_str(definition)
         self.one.encode_special_tokens = True
         self.other = SentencePieceProcessor(model_proto=pieces)
-        bytes_of, vocabulary = _byte_level(), self.one.get_vocab()
+        bytes_of, vocabulary = byte_level(), self.one.get_vocab()
         self.one_bytes = [b""] * (max(vocabulary.values()) + 1)
         for token, i in vocabulary.items():
             self.one_bytes[i] = bytes(bytes_of[c] for c in token) if all(c in bytes_of for c in token) else b""

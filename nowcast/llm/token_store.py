@@ -17,7 +17,8 @@ from __future__ import annotations
 import os
 import re
 import uuid
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -29,7 +30,6 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from nowcast.llm.corpus import read_corpus, stored, whole_text
-from nowcast.llm.text_features import runs
 from nowcast.session import checkpoint_root
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -37,8 +37,8 @@ END_ID = 0
 SEQUENCE = 2_048
 #: Sequences in one record batch: 4 MB of ids.
 BATCH = 1_024
-#: Words whose ids a Python worker remembers before it starts afresh (about 50 MB).
-REMEMBERED = 200_000
+#: Pre-tokens whose ids a Python worker remembers before it starts afresh (about 60 MB).
+REMEMBERED = 300_000
 
 _SCHEMA = pa.schema([("ids", pa.list_(pa.uint16(), SEQUENCE)), ("mask", pa.list_(pa.bool_(), SEQUENCE))])
 
@@ -49,50 +49,65 @@ def read_tokenizer(folder: str | None = None) -> str:
         return f.read()
 
 
+def byte_level() -> dict[str, int]:
+    """The character that stands for each byte in a byte-level vocabulary: itself if printable, else one from 256 on."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = [b for b in range(256) if b not in printable]
+    return {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(others)}
+
+
+#: Letters and numbers whose class no Unicode version has changed; texts of these, ASCII signs and plain white space are split here.
+_LETTERS, _NUMBERS = "A-Za-z\u00aa\u00b5\u00ba\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f", "0-9\u00b2\u00b3\u00b9\u00bc-\u00be"
+
+
+class Remembered(dict):
+    """The ids of each part of a text that was asked for, found by ``ids_of`` the first time."""
+
+    def __init__(self, ids_of: Callable[[str], list[int]]):
+        self.ids_of = ids_of
+
+    def __missing__(self, part: str) -> bytes:
+        ids = self[part] = array("H", self.ids_of(part)).tobytes()
+        return ids
+
+
 class WordEncoder:
-    """Encodes texts word by word and remembers the ids of each word.
+    """Encodes texts by their pre-tokens and remembers the ids of each.
 
-    A space before a character that is not white space always starts a pre-token, and no
-    merge crosses pre-tokens, so a text can be encoded in parts that start there.
+    No merge crosses pre-tokens, so each is encoded once, by the tokenizer's model alone, and
+    looked up from then on.  A text with characters that are not known to be split alike
+    everywhere is cut into words instead, which the whole tokenizer encodes: a space before a
+    character that is not white space always starts a pre-token.
     """
 
-    #: A space that may not start a pre-token; texts that hold one are encoded whole.
-    _LOOSE_SPACE = re.compile(r" (?=\s|$)")
-    _SPACE = re.compile(r"\s")
+    _SETTLED = re.compile(r"[\t-\r -~\u00a1-\u024f]*")
+    _PRE_TOKEN = re.compile(
+        rf"'(?:s|t|re|ve|m|ll|d)| ?[{_LETTERS}]+| ?[{_NUMBERS}]+| ?[^\t-\r {_LETTERS}{_NUMBERS}]+|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+"
+    )
+    #: Up to the next space that starts a word.
+    _WORD = re.compile(r"(?s:.)[^ ]*(?: (?=\s|$)[^ ]*)*")
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
-        (self.line_end,) = np.frombuffer(self._ids(["\n"])[0], "<u2")
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, dtype="<u2").tobytes() for e in encoded]
-
-    def _learn(self, words: set[str]) -> None:
-        """Encode each word with a space before it; those without other white space as lines of one text."""
-        spaced = [w for w in words if self._SPACE.search(w)]
-        self.known.update(zip(spaced, self._ids([" " + w for w in spaced])))
-        plain = list(words.difference(spaced))
-        for at in range(0, len(plain), 5_000):
-            lines = plain[at : at + 5_000]
-            (raw,) = self._ids(["".join([f" {w}\n" for w in lines])])
-            ends = 2 * np.flatnonzero(np.frombuffer(raw, "<u2") == self.line_end)
-            starts = np.concatenate([[0], ends[:-1] + 2])
-            self.known.update((w, raw[s:e]) for w, s, e in zip(lines, starts.tolist(), ends.tolist()))
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 16-bit integers."""
-        if len(self.known) > REMEMBERED:
-            self.known = {}
-        loose = [i for i, text in enumerate(texts) if self._LOOSE_SPACE.search(text)]
-        out = dict(zip(loose, self._ids([texts[i] for i in loose])))
-        split = {i: text.split(" ") for i, text in enumerate(texts) if i not in out}
-        self._learn(set().union(*(words[1:] for words in split.values())).difference(self.known))
-        for (i, words), head in zip(split.items(), self._ids([words[0] for words in split.values()])):
-            out[i] = head + b"".join([self.known[w] for w in words[1:]])
-        return [out[i] for i in range(len(texts))]
+        self.model = self.tokenizer.model
+        #: Of each byte, read as a code point: the character that stands for it in the vocabulary.
+        self.letters = {byte: char for char, byte in byte_level().items()}
+        self.pre_tokens, self.words = Remembered(self._pre_token_ids), Remembered(self._word_ids)
+
+    def _pre_token_ids(self, pre_token: str) -> list[int]:
+        return [token.id for token in self.model.tokenize(pre_token.encode().decode("latin-1").translate(self.letters))]
+
+    def _word_ids(self, word: str) -> list[int]:
+        return self.tokenizer.encode(word, add_special_tokens=False).ids
+
+    def encode(self, text: str) -> bytes:
+        """The ids of a text as little-endian unsigned 16-bit integers."""
+        settled = self._SETTLED.fullmatch(text)
+        pattern, known = (self._PRE_TOKEN, self.pre_tokens) if settled else (self._WORD, self.words)
+        if len(known) > REMEMBERED:
+            known.clear()
+        return b"".join(map(known.__getitem__, pattern.findall(text)))
 
 
 @lru_cache(maxsize=1)
@@ -153,10 +168,10 @@ def _writer(folder: str, definition: str):
             writer = SequenceWriter(sink)
             for batch in batches:
                 doc_ids.append(batch["doc_id"])
-                for _, texts in runs(batch["text"].to_pylist()):
-                    for ids in encoder.encode(texts):
-                        writer.append(ids + end)
-                        sizes.append(len(ids) // 2 + 1)
+                for text in batch["text"]:
+                    ids = encoder.encode(text.as_py())
+                    writer.append(ids + end)
+                    sizes.append(len(ids) // 2 + 1)
             writer.close()
         if sizes:
             n = np.array(sizes, dtype=np.int64)

@@ -51,7 +51,28 @@ def test_no_documents(no_docs, ranks, tmp_path):
 def test_special_tokens_are_ordinary_text():
     definition = token_store.read_tokenizer()
     assert "<|endoftext|>" in json.dumps(json.loads(definition)["added_tokens"])
-    assert len(token_store.WordEncoder(definition).encode(["<|endoftext|>"])[0]) > 2
+    assert len(token_store.WordEncoder(definition).encode("<|endoftext|>")) > 2
+
+
+def test_texts_in_parts_have_the_ids_of_the_whole(odd_texts):
+    definition = token_store.read_tokenizer()
+    tokenizer, encoder = Tokenizer.from_str(definition), token_store.WordEncoder(definition)
+    tokenizer.encode_special_tokens = True
+    # Made-up texts: every character up to U+024F in turn, next to letters, numbers, signs and white space.
+    characters = [f"a{c}b {c}1{c}{c}.{c} '{c} \n {c}" for c in map(chr, range(1, 0x250))]
+    spaces = ["it's 'S  x \n\n y\t z  ", "  ", " 漢字 \u00a0x  é\u2028 y ", "I'll'll ' s 12a½b", *[t or "" for t in odd_texts]]
+    texts = [*characters, *spaces]
+    found = [encoder.encode(text) for text in texts]
+    assert [np.frombuffer(ids, "<u2").tolist() for ids in found] == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+
+
+def test_plain_texts_pass_only_new_pre_tokens_to_the_model():
+    encoder = token_store.WordEncoder(token_store.read_tokenizer())
+    asked, ids_of = [], encoder.pre_tokens.ids_of
+    encoder.pre_tokens.ids_of = lambda pre_token: asked.append(pre_token) or ids_of(pre_token)
+    for text in ("one two, two.\nThree", "one two.\nThree three"):
+        encoder.encode(text)
+    assert sorted(asked) == sorted(["one", " two", ",", ".", "\n", "Three", " three"])
 
 
 def test_mixture_follows_poisson_counts_and_weights(spark):
