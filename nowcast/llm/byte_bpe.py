@@ -20,6 +20,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +34,8 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 
 #: Characters from one chunk's start to the next, and by how many a chunk reaches into the next.
 CHUNK, OVERLAP = 32_768, 1_024
+#: Bytes of texts or ids that a Python worker turns into Python objects at once.
+PART = 1_000_000
 
 
 def read_ranks(folder: str | None = None) -> bytes:
@@ -92,12 +95,23 @@ def cut_long_texts(texts: DataFrame) -> DataFrame:
     )
 
 
-def _encoder(text_at: int, ranks: bytes):
+def in_parts(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """The rows of all batches, in order, in batches with up to ``PART`` bytes in a text or binary column, or a single longer row."""
+    for batch in batches:
+        ends = np.cumsum(pc.binary_length(batch[column]).to_numpy(zero_copy_only=False))
+        first, before = 0, 0
+        while first < len(batch):
+            last = max(first + 1, int(np.searchsorted(ends, before + PART, "right")))
+            yield batch.slice(first, last - first)
+            first, before = last, ends[last - 1]
+
+
+def _encoder(text_at: int, column: str, ranks: bytes):
     """Replaces the text column at ``text_at`` by its ids as little-endian unsigned 32-bit integers."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(ranks)
-        for batch in batches:
+        for batch in in_parts(batches, column):
             ids = [np.array(codec.encode_ordinary(text), dtype="<u4").tobytes() for text in batch[text_at].to_pylist()]
             columns = [*batch.columns[:text_at], pa.array(ids, pa.binary()), *batch.columns[text_at + 1 :]]
             yield pa.RecordBatch.from_arrays(columns, ["ids" if i == text_at else n for i, n in enumerate(batch.schema.names)])
@@ -109,10 +123,10 @@ def encode(docs: DataFrame, ranks: bytes) -> DataFrame:
     """``doc_id`` and ``ids`` of every row: the token ids as little-endian unsigned 32-bit integers."""
     rows = docs.select("doc_id", whole_text().alias("text"))
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    short = rows.where(F.char_length("text") <= CHUNK).mapInArrow(_encoder(1, ranks), f"doc_id {id_type}, ids binary")
+    short = rows.where(F.char_length("text") <= CHUNK).mapInArrow(_encoder(1, "text", ranks), f"doc_id {id_type}, ids binary")
     long = rows.where(F.char_length("text") > CHUNK).withColumn("key", F.sha2("text", 256))
     pieces = cut_long_texts(long.select("key", "text").dropDuplicates(["key"])).repartition("key", "n")
-    encoded = pieces.mapInArrow(_encoder(2, ranks), "key string, n int, ids binary")
+    encoded = pieces.mapInArrow(_encoder(2, "piece", ranks), "key string, n int, ids binary")
     joined = encoded.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("n", F.hex("ids").alias("ids")))).alias("pieces"))
     whole = joined.select("key", F.unhex(F.array_join("pieces.ids", "")).alias("ids"))
     return short.unionByName(long.select("doc_id", "key").join(whole, "key").select("doc_id", "ids"))
@@ -123,7 +137,7 @@ def decode(encoded: DataFrame, ranks: bytes) -> DataFrame:
 
     def decoder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(ranks)
-        for batch in batches:
+        for batch in in_parts(batches, "ids"):
             decoded = [codec.decode_bytes(np.frombuffer(ids, "<u4").tolist()) for ids in batch["ids"].to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(decoded, pa.binary())], [*batch.schema.names, "bytes"])
 

@@ -7,6 +7,7 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -29,6 +30,13 @@ def test_long_texts_encode_as_a_whole(docs, odd_texts, ranks):
         assert bytes(r.bytes) == text.encode()
 
 
+def test_large_batches_are_taken_in_parts():
+    texts = ["x" * (byte_bpe.PART // 3)] * 7 + [""] * 3 + ["y" * (byte_bpe.PART + 1)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(11)), "text": texts})
+    parts = list(byte_bpe.in_parts(iter([batch, batch.slice(0, 0), batch.slice(8)]), "text"))
+    assert [part["doc_id"].to_pylist() for part in parts] == [[0, 1, 2], [3, 4, 5], [6, 7, 8, 9], [10], [8, 9], [10]]
+
+
 def test_token_files_hold_the_ids_in_order(spark, docs, odd_texts, tmp_path):
     definition = token_store.read_tokenizer()
     tokenizer = Tokenizer.from_str(definition)
