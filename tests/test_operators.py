@@ -8,6 +8,7 @@ import random
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from nowcast import schemas
 from nowcast.operators import cleaning, labels, linear, metrics, profile
@@ -238,3 +239,19 @@ def test_exact_quantiles_equal_sorting_all_values(spark):
     medians = cleaning.column_medians(df, ["ties", "none"]).first()
     assert medians["none"] is None and medians.ties == np.median([v for v in columns["ties"] if v is not None])
     assert cleaning.iqr_bounds(df, "none").first().q1 is None
+
+
+def test_cleaning_reads_rows_without_repeats_from_where_they_are_stored(spark):
+    start = dt.datetime(2024, 1, 1)
+    rows = [("A", start + dt.timedelta(hours=h // 2), *[float(h // 2)] * 9, h // 2 % 24, 1, 1, 0) for h in range(60)]
+    schema = T.StructType([f for f in schemas.TRAINING_SCHEMA.fields if f.name not in schemas.TARGETS.values()])
+    history, stored = spark.createDataFrame(rows, schema), []
+
+    def store(distinct):
+        stored.append(distinct.collect())
+        return spark.createDataFrame(stored[-1], distinct.schema)
+
+    cleaned = cleaning.clean_history(history, store)
+    assert [len(found) for found in stored] == [30]
+    assert "Aggregate" not in cleaned._jdf.queryExecution().toString()
+    assert sorted(cleaned.collect()) == sorted(cleaning.clean_history(history).collect())
